@@ -1,0 +1,107 @@
+"""Pipeline jobs run over the tables of a data folder, each a function of (spark, data_dir).
+
+Jobs that write (samples, the alert table, quarantine, the topic) write
+under a fresh folder on the session's shared storage and return what they
+wrote, read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logalerts.operators import counters, series, topic, wire
+from logalerts.plans import jobs
+from logalerts.plans.tables import read_table
+from logalerts.session import new_run_dir
+from logalerts.sources import tables
+from logalerts.sources.topic import publish_lines
+
+
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "counter_samples")
+
+
+def build_counter_samples(spark: SparkSession, data_dir: str, job: str = "server",
+                          instance: str = "local", step: int = 5) -> DataFrame:
+    """Six counters every ``step`` seconds from the event tables, written and read back."""
+    events = counters.counter_events(
+        wire.decode_alerts(read_table(spark, data_dir, "wire_lines")),
+        read_table(spark, data_dir, "deliveries"),
+        read_table(spark, data_dir, "connection_events"))
+    out = new_run_dir(spark, "counter-samples")
+    series.counter_samples(events, job, instance, step).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.counter_rate(_samples(spark, data_dir))
+
+
+def counter_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.counter_latest(_samples(spark, data_dir))
+
+
+def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.counter_resets(_samples(spark, data_dir))
+
+
+def recent_range(spark: SparkSession, data_dir: str, as_of=None, minutes: int = 15) -> DataFrame:
+    return series.recent_range(_samples(spark, data_dir), as_of, minutes)
+
+
+def dashboard_rates(spark: SparkSession, data_dir: str, as_of=None, minutes: int = 15) -> DataFrame:
+    return series.dashboard_rates(_samples(spark, data_dir), as_of, minutes)
+
+
+def dashboard_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.dashboard_latest(_samples(spark, data_dir))
+
+
+def server_metrics_batch(spark: SparkSession, data_dir: str, job: str = "server",
+                         instance: str = "local", step: int = 5) -> DataFrame:
+    return jobs.server_metrics(read_table(spark, data_dir, "wire_lines"),
+                               read_table(spark, data_dir, "deliveries"),
+                               read_table(spark, data_dir, "connection_events"),
+                               new_run_dir(spark, "server-metrics"), job, instance, step)
+
+
+def topic_load_batch(spark: SparkSession, data_dir: str, ingest_time=None) -> DataFrame:
+    """Load the alert topic dump into a fresh alert table; returns the appended rows."""
+    return jobs.topic_load_batch(spark, f"{data_dir.rstrip('/')}/alert_topic.parquet",
+                                 new_run_dir(spark, "topic-load"), ingest_time=ingest_time)
+
+
+def alert_table_append(spark: SparkSession, data_dir: str, ingest_time=None) -> DataFrame:
+    """Normalize the topic's records and append them to a sorted alert table.
+
+    The same load is appended twice under one load id to show that a replay
+    leaves one copy; the table is read back.
+    """
+    root = new_run_dir(spark, "alert-table")
+    consumed = jobs.consume_records(read_table(spark, data_dir, "alert_topic"))
+    stamp = F.lit(ingest_time).cast("timestamp") if ingest_time is not None else F.current_timestamp()
+    rows = jobs.materialize(topic.normalize_alerts(consumed.where(~F.col("corrupt")), stamp))
+    tables.append_alerts(rows, root, "load-1")
+    tables.append_alerts(rows, root, "load-1")
+    return tables.read_alerts(spark, root)
+
+
+def malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected incoming lines with a reason, appended to a quarantine table and read back."""
+    root = new_run_dir(spark, "quarantine")
+    decoded = wire.decode_alerts(read_table(spark, data_dir, "wire_lines"))
+    tables.append_by_load(wire.quarantine(decoded), root, "batch")
+    return tables.read_loads(spark, root, jobs.QUARANTINE_DDL)
+
+
+def topic_publish(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
+    """Forward accepted lines verbatim to a topic folder; one delivery row per line."""
+    target = new_run_dir(spark, "topic") if publish else None
+    valid = wire.valid_alerts(wire.decode_alerts(read_table(spark, data_dir, "wire_lines")))
+    return publish_lines(valid.select("value", "arrived_at"), target, batch_id="batch")
+
+
+def logs_to_table(spark: SparkSession, data_dir: str, ingest_time=None) -> DataFrame:
+    return jobs.logs_to_table(spark, read_table(spark, data_dir, "log_lines").drop("byte_offset"),
+                              new_run_dir(spark, "logs-to-table"), ingest_time=ingest_time)
