@@ -8,6 +8,8 @@ shuffle and stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import sys
+
 from functools import reduce
 from collections.abc import Sequence
 
@@ -19,6 +21,7 @@ from pyspark.sql.window import Window
 from logalerts.functions.matching import rule_matches
 from logalerts.functions.timeparse import format_wire_time
 from logalerts.schemas import BUILTIN_RULES, Rule
+from logalerts.session import send_code_by_value
 
 ALERT_COLUMNS = ["agent_id", "ts", "rule", "severity", "src", "line"]
 
@@ -130,6 +133,7 @@ def _detect_many_rules(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
     import pandas as pd
 
     spark = log_lines.sparkSession
+    send_code_by_value(sys.modules[__name__])
     indexed = rules.withColumn("rule_index", (F.row_number().over(Window.orderBy("rule_name")) - 1).cast("int"))
     # The automaton needs every needle on every executor: bound its size first.
     size = indexed.select(F.sum(F.aggregate("needles", F.lit(0).cast("long"),

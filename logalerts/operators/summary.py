@@ -37,12 +37,14 @@ def count_by_severity(alerts: DataFrame) -> DataFrame:
     return count_by(alerts, "severity")
 
 
-def summary_rows(alerts: DataFrame) -> DataFrame:
-    """Unordered summary rows (dimension, label, alert_count) plus a sort key.
+def combination_counts(alerts: DataFrame) -> DataFrame:
+    """Alerts reduced to one row per distinct (agent_id, rule, severity) with count ``n``."""
+    return alerts.groupBy("agent_id", "rule", "severity").agg(F.count(F.lit(1)).alias("n"))
 
-    Usable on streams: it is one aggregation over the pre-reduced counts.
-    """
-    combos = alerts.groupBy("agent_id", "rule", "severity").agg(F.count(F.lit(1)).alias("n"))
+
+def summary_from_counts(combos: DataFrame) -> DataFrame:
+    """The ordered summary from combination counts; a lone total of 0 when there are none."""
+    spark = combos.sparkSession
     grouped = combos.groupingSets(
         [[], ["rule"], ["agent_id"], ["severity"]], "rule", "agent_id", "severity"
     ).agg(F.sum("n").alias("alert_count"), F.grouping_id().alias("gid"))
@@ -53,28 +55,20 @@ def summary_rows(alerts: DataFrame) -> DataFrame:
              .when(F.col("gid") == 3, F.col("rule"))
              .when(F.col("gid") == 5, F.col("agent_id"))
              .otherwise(F.col("severity").cast("string")))
-    return grouped.select(
-        dimension.alias("dimension"), label.alias("label"),
-        F.col("alert_count").cast("long").alias("alert_count"),
-        F.col("gid"), F.col("severity").alias("_severity"))
-
-
-def order_summary(rows: DataFrame) -> DataFrame:
-    """Total first, then rules, agents and severities; labels in binary order,
-    severities numerically."""
+    rows = grouped.select(dimension.alias("dimension"), label.alias("label"),
+                          F.col("alert_count").cast("long").alias("alert_count"),
+                          F.when(F.col("gid") == 6, F.col("severity")).alias("_severity"))
+    zero = spark.createDataFrame(
+        [("total", "", 0, None)], "dimension string, label string, alert_count long, _severity int")
+    # Grouping sets return no row on empty input; a zero total keeps the snapshot whole.
+    whole = (rows.unionByName(zero)
+             .groupBy("dimension", "label", "_severity").agg(F.sum("alert_count").alias("alert_count")))
     rank = (F.when(F.col("dimension") == "total", 0).when(F.col("dimension") == "rule", 1)
             .when(F.col("dimension") == "agent", 2).otherwise(3))
-    return (rows.orderBy(rank, F.col("_severity"), F.col("label"))
+    return (whole.orderBy(rank, F.col("_severity"), F.col("label"))
             .select("dimension", "label", "alert_count"))
 
 
 def alert_summary(alerts: DataFrame) -> DataFrame:
-    """One consistent snapshot of all four breakdowns; a lone total of 0 on empty input."""
-    spark = alerts.sparkSession
-    rows = summary_rows(alerts).select("dimension", "label", "alert_count", "_severity")
-    zero = spark.createDataFrame(
-        [("total", "", 0, None)], "dimension string, label string, alert_count long, _severity int")
-    # Grouping sets return no row on empty input; a zero total keeps the snapshot whole.
-    whole = (rows.unionByName(zero)
-             .groupBy("dimension", "label", "_severity").agg(F.sum("alert_count").alias("alert_count")))
-    return order_summary(whole)
+    """One consistent snapshot of all four breakdowns, in reporting order."""
+    return summary_from_counts(combination_counts(alerts))

@@ -64,3 +64,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder under the shared root that no other run uses."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def send_code_by_value(module) -> None:
+    """Ship a module's Python code to tasks inside the pickled functions.
+
+    Code that runs in Python workers (the growing-file reader, Arrow UDFs,
+    per-partition writers) is normally imported there by module name, which
+    needs the package installed on every node.  Registering the module for
+    pickling by value carries its code along instead.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
