@@ -9,6 +9,9 @@ shuffle and stays inside whole-stage code generation.
 from __future__ import annotations
 
 import sys
+import uuid
+
+import pandas as pd
 
 from functools import reduce
 from collections.abc import Sequence
@@ -106,9 +109,9 @@ def detect_with_rule_table(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
 _AUTOMATA: dict[int, tuple] = {}
 
 
-def _automaton_for(shipped):
-    """Build the automaton once per executor process and broadcast."""
-    cached = _AUTOMATA.get(shipped.id)
+def _automaton_for(shipped, token: str):
+    """Build the automaton once per executor process and rule set."""
+    cached = _AUTOMATA.get(token)
     if cached is None:
         import ahocorasick
 
@@ -125,29 +128,28 @@ def _automaton_for(shipped):
         if by_needle:
             automaton.make_automaton()
         cached = (automaton if by_needle else None, frozenset(everywhere))
-        _AUTOMATA[shipped.id] = cached
+        _AUTOMATA[token] = cached
     return cached
 
 
 def _detect_many_rules(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
-    import pandas as pd
-
     spark = log_lines.sparkSession
     send_code_by_value(sys.modules[__name__])
     indexed = rules.withColumn("rule_index", (F.row_number().over(Window.orderBy("rule_name")) - 1).cast("int"))
     # The automaton needs every needle on every executor: bound its size first.
     size = indexed.select(F.sum(F.aggregate("needles", F.lit(0).cast("long"),
-                                            lambda acc, n: acc + F.coalesce(F.length(n), F.lit(0))))).scalar()
+                                            lambda acc, n: acc + F.coalesce(F.length(n), F.lit(0))))).first()[0]
     if size is not None and size > MAX_AUTOMATON_CHARS:
         raise ValueError(f"rule needles hold {size} characters, more than {MAX_AUTOMATON_CHARS}")
     pairs = [(int(r["rule_index"]), r["needle"]) for r in
              indexed.select("rule_index", F.explode("needles").alias("needle"))
              .where(F.col("needle").isNotNull()).collect()]
     shipped = spark.sparkContext.broadcast(pairs)
+    token = uuid.uuid4().hex
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def matching_rules(lines: pd.Series) -> pd.Series:
-        automaton, everywhere = _automaton_for(shipped)
+        automaton, everywhere = _automaton_for(shipped, token)
 
         def hits(text):
             found = set(everywhere)
