@@ -54,24 +54,30 @@ def encode_alert(agent_id: Column, ts: Column, rule: Column, severity: Column,
     )
 
 
-def _unescape_piece(piece: Column) -> Column:
-    out = piece
-    for escaped, raw in (('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t")):
-        out = F.replace(out, F.lit(escaped), F.lit(raw))
-    return out
+# An escape starts at a backslash preceded by an even run of backslashes
+# (pairs are escaped backslashes), so each pass keeps ``$1`` - the pairs -
+# and rewrites only the escape itself; pairs are collapsed last.
+_AFTER_PAIRS = r"(?<!\\)((?:\\\\)*)\\"
+_UNESCAPES = (('"', '"'), ("n", "\n"), ("r", "\r"), ("t", "\t"))
+
+
+def _unescape(raw: Column) -> Column:
+    out = raw
+    for code, char in _UNESCAPES:
+        out = F.regexp_replace(out, F.lit(_AFTER_PAIRS + code), F.lit("$1" + char))
+    return F.replace(out, F.lit("\\\\"), F.lit("\\"))
 
 
 def decode_string_field(value: Column, key: str) -> Column:
     """Lenient read of string field ``key``; '' when the key is absent.
 
-    Splitting on doubled backslashes first pairs escapes left to right, so
-    ``C:\\\\new`` keeps its backslash and does not become a newline.
+    Escapes pair left to right, so ``C:\\\\new`` keeps its backslash and does not
+    become a newline; ``\\/`` and ``\\u00e9`` stay as written.  Every step is a
+    built-in expression and stays in generated code.
     """
     pattern = '(?s)"' + key + '":"((?:[^"\\\\]++|\\\\.?)*+)'
     raw = F.regexp_extract(value, pattern, 1)
-    unescaped = F.array_join(
-        F.transform(F.split(raw, "\\\\\\\\", -1), _unescape_piece), "\\")
-    return F.when(raw.contains("\\"), unescaped).otherwise(raw)
+    return F.when(raw.contains("\\"), _unescape(raw)).otherwise(raw)
 
 
 def decode_severity(value: Column) -> Column:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logalerts.functions.timeparse import parse_event_time
 from logalerts.functions.wire import decode_severity, decode_string_field
-from logalerts.operators.topic import strict_decode
+from logalerts.operators.topic import with_strict_fields
 from logalerts.operators.wire import is_accepted, quarantine, valid_alerts
 
 # Relative standard deviation of the distinct-agent sketch; about 2% keeps
@@ -55,33 +55,40 @@ _FIELDS = ("agent_id", "ts", "rule", "severity", "src", "line")
 
 
 def _compare(frame: DataFrame, source: str) -> DataFrame:
-    lenient = F.struct(*[decode_string_field(F.col("value"), k).alias(k) if k != "severity"
-                         else decode_severity(F.col("value")).alias(k) for k in _FIELDS])
-    strict = strict_decode(F.col("value"))
-    both = frame.select(F.lit(source).alias("source"), "value",
-                        lenient.alias("lenient"), strict.alias("strict"))
-    differs = F.filter(F.array(*[
-        F.when(~F.col("lenient").getField(k).eqNullSafe(F.col("strict").getField(k)), F.lit(k))
-        for k in _FIELDS]), lambda x: x.isNotNull())
-    differs = F.when(F.col("strict").getField("corrupt"),
-                     F.array_insert(differs, 1, F.lit("corrupt"))).otherwise(differs)
-    return both.select("source", "value", differs.alias("fields"), "lenient", "strict")
+    value = F.col("value")
+    lenient = frame.select(
+        F.lit(source).alias("source"), "value",
+        *[(decode_severity(value) if k == "severity" else decode_string_field(value, k)).alias("l_" + k)
+          for k in _FIELDS])
+    both = with_strict_fields(lenient, "value", "s_")
+
+    def differing(k: str) -> Column:
+        return F.when(~F.col("l_" + k).eqNullSafe(F.col("s_" + k)), F.struct(
+            F.lit(k).alias("field"), F.col("l_" + k).cast("string").alias("lenient"),
+            F.col("s_" + k).cast("string").alias("strict")))
+
+    corrupt = F.when(F.col("s_corrupt"), F.struct(
+        F.lit("corrupt").alias("field"), F.lit(None).cast("string").alias("lenient"),
+        F.lit("true").alias("strict")))
+    # One row per differing field; explode emits nothing for lines read alike,
+    # so no filter has to be pushed back through the decoding.
+    diffs = F.explode(F.array_compact(F.array(corrupt, *[differing(k) for k in _FIELDS])))
+    return (both.select("source", "value", diffs.alias("d"))
+            .select("source", "value", "d.field", "d.lenient", "d.strict"))
 
 
 def decoder_disagreement(valid: DataFrame, topic_records: DataFrame) -> DataFrame:
     """Accepted lines that the lenient server decoder and the strict topic decoder
-    read differently.
+    read differently, one row per differing field.
 
     Two sources are compared: accepted incoming lines (``source`` 'wire') and
     the records on the alert topic (``source`` 'topic', the lines the server
-    forwarded).  ``fields`` names each field on which the two readings differ,
-    with 'corrupt' first when the strict reading rejects the line outright.
+    forwarded).  Each row names the ``field`` and both readings as text;
+    ``field`` 'corrupt' marks a line the strict reading rejects outright.
     """
-    wire_side = _compare(valid.select("value"), "wire")
-    topic_side = _compare(
-        valid_alerts(topic_records.select("value").where(F.col("value") != "")
-                     .select("value", decode_string_field(F.col("value"), "agent_id").alias("agent_id"),
-                             decode_string_field(F.col("value"), "rule").alias("rule"),
-                             decode_severity(F.col("value")).alias("severity"))).select("value"),
-        "topic")
-    return wire_side.unionByName(topic_side).where(F.size("fields") > 0)
+    topic_lines = topic_records.where(F.col("value") != "").select(
+        "value", decode_string_field(F.col("value"), "agent_id").alias("agent_id"),
+        decode_string_field(F.col("value"), "rule").alias("rule"),
+        decode_severity(F.col("value")).alias("severity"))
+    return _compare(valid.select("value"), "wire").unionByName(
+        _compare(valid_alerts(topic_lines).select("value"), "topic"))

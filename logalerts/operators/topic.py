@@ -39,9 +39,9 @@ def _type_of(field: Column) -> Column:
     return F.schema_of_variant(field)
 
 
-def strict_decode(value: Column) -> Column:
-    """Struct of the six typed fields plus ``corrupt`` for one topic value."""
-    parsed = F.from_json(value, _VARIANT_SCHEMA, _JSON_OPTIONS)
+def _corrupt(value: Column, parsed: Column) -> Column:
+    """Not one JSON object, a string key of another JSON type, or a severity
+    that is not an integer within 32 bits."""
     trimmed = F.trim(value, F.lit(_WS))
     whole_object = trimmed.startswith("{") & trimmed.endswith("}")
     bad = parsed.isNull() | parsed.getField("_corrupt_record").isNotNull() | ~whole_object
@@ -50,26 +50,40 @@ def strict_decode(value: Column) -> Column:
         bad = bad | (t.isNotNull() & ~t.isin("STRING", "VOID"))
     sev = parsed.getField("severity")
     sev_type = _type_of(sev)
-    sev_long = F.try_variant_get(sev, "$", "bigint")
     bad = bad | (sev_type.isNotNull() & (sev_type != "VOID") & (
-        (sev_type != "BIGINT") | ~sev_long.between(INT_MIN, INT_MAX)))
-    bad = F.coalesce(bad, F.lit(True))
+        (sev_type != "BIGINT") | ~F.try_variant_get(sev, "$", "bigint").between(INT_MIN, INT_MAX)))
+    return F.coalesce(bad, F.lit(True))
 
+
+def _field_columns(parsed: Column, corrupt: Column, prefix: str) -> list[Column]:
     def text(name: str) -> Column:
-        return F.when(bad, F.lit("")).otherwise(
+        return F.when(corrupt, F.lit("")).otherwise(
             F.coalesce(F.try_variant_get(parsed.getField(name), "$", "string"), F.lit("")))
 
-    severity = F.when(bad, F.lit(0)).otherwise(F.coalesce(sev_long.cast("int"), F.lit(0)))
-    return F.struct(
-        text("agent_id").alias("agent_id"), text("ts").alias("ts"), text("rule").alias("rule"),
-        severity.alias("severity"), text("src").alias("src"), text("line").alias("line"),
-        bad.alias("corrupt"))
+    severity = F.when(corrupt, F.lit(0)).otherwise(
+        F.coalesce(F.try_variant_get(parsed.getField("severity"), "$", "int"), F.lit(0)))
+    fields = [text("agent_id"), text("ts"), text("rule"), severity, text("src"), text("line"), corrupt]
+    return [c.alias(prefix + n) for c, n in zip(fields, CONSUMED_COLUMNS)]
+
+
+def with_strict_fields(frame: DataFrame, value: str = "value", prefix: str = "") -> DataFrame:
+    """Add the strictly decoded fields (``<prefix>agent_id`` .. ``<prefix>corrupt``).
+
+    Parsing, the corruption check and the field reads are separate
+    projections: the JSON parser runs once per record and the check once,
+    however many expressions read their results.
+    """
+    parsed_name, corrupt_name = f"_{prefix}parsed", f"{prefix}corrupt"
+    parsed = frame.withColumn(parsed_name, F.from_json(F.col(value), _VARIANT_SCHEMA, _JSON_OPTIONS))
+    checked = parsed.withColumn(corrupt_name, _corrupt(F.col(value), F.col(parsed_name)))
+    return checked.select(*frame.columns,
+                          *_field_columns(F.col(parsed_name), F.col(corrupt_name), prefix))
 
 
 def topic_consume(records: DataFrame) -> DataFrame:
     """partition, offset, the six typed fields and ``corrupt`` for each record."""
-    return (records.select("partition", "offset", strict_decode(F.col("value")).alias("a"))
-            .select("partition", "offset", *[F.col("a").getField(c).alias(c) for c in CONSUMED_COLUMNS]))
+    return with_strict_fields(records.select("partition", "offset", "value")).select(
+        "partition", "offset", *CONSUMED_COLUMNS)
 
 
 def normalize_alerts(consumed: DataFrame, ingest_time: Column | None = None) -> DataFrame:

@@ -114,10 +114,8 @@ def load_topic(records: DataFrame, table_root: str, quarantine_root: str, load_i
 
 def consume_records(records: DataFrame) -> DataFrame:
     """Topic records strictly decoded, keeping the raw value for quarantine."""
-    decoded = records.select("partition", "offset", F.col("value").alias("raw_value"),
-                             topic.strict_decode(F.col("value")).alias("a"))
-    return decoded.select("partition", "offset", "raw_value",
-                          *[F.col("a").getField(c).alias(c) for c in topic.CONSUMED_COLUMNS])
+    decoded = topic.with_strict_fields(records.select("partition", "offset", "value"))
+    return decoded.select("partition", "offset", F.col("value").alias("raw_value"), *topic.CONSUMED_COLUMNS)
 
 
 def topic_load_batch(spark: SparkSession, topic_source: str, out_root: str, fmt: str = "parquet",
