@@ -9,7 +9,7 @@ never alerts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_DIMENSIONS = ("total", "rule", "agent", "severity")
@@ -63,10 +63,19 @@ def summary_from_counts(combos: DataFrame) -> DataFrame:
     # Grouping sets return no row on empty input; a zero total keeps the snapshot whole.
     whole = (rows.unionByName(zero)
              .groupBy("dimension", "label", "_severity").agg(F.sum("alert_count").alias("alert_count")))
+    return _in_report_order(whole, F.col("_severity"))
+
+
+def _in_report_order(rows: DataFrame, severity: Column) -> DataFrame:
     rank = (F.when(F.col("dimension") == "total", 0).when(F.col("dimension") == "rule", 1)
             .when(F.col("dimension") == "agent", 2).otherwise(3))
-    return (whole.orderBy(rank, F.col("_severity"), F.col("label"))
-            .select("dimension", "label", "alert_count"))
+    return rows.orderBy(rank, severity, F.col("label")).select("dimension", "label", "alert_count")
+
+
+def order_summary(rows: DataFrame) -> DataFrame:
+    """Summary rows (dimension, label, alert_count) read back, put in reporting order."""
+    severity = F.when(F.col("dimension") == "severity", F.col("label").cast("int"))
+    return _in_report_order(rows, severity)
 
 
 def alert_summary(alerts: DataFrame) -> DataFrame:

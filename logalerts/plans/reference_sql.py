@@ -203,3 +203,46 @@ SELECT 'server' AS job, 'local' AS instance, metric, value FROM (
   UNION ALL SELECT 'alerts_publish_failed_total', count(*) FILTER (WHERE ok IS FALSE) FROM deliveries
   UNION ALL SELECT 'connections_total', count(*) FILTER (WHERE kind = 'connect') FROM connection_events
   UNION ALL SELECT 'disconnections_total', count(*) FILTER (WHERE kind = 'disconnect') FROM connection_events)"""
+
+# ---- event-time texts ----------------------------------------------------------------------
+
+_SEC = "([0-5][0-9])"
+_ISO = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):" + _SEC
+        + r"(?:\.[0-9]+)?(Z|[+-](?:0[0-9]|1[0-8]):[0-5][0-9])?$")
+_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_EPOCH = r"^[0-9]{9,10}$"
+_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})" + _SEC + "$"
+_DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):" + _SEC + "$"
+_HTTP = (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), ([0-9]{2}) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
+         r"([0-9]{4}) ([0-9]{2}):([0-9]{2}):" + _SEC + " GMT$")
+
+
+def _g(pattern: str, group: int) -> str:
+    return f"CAST(regexp_extract(ts_text, '{pattern}', {group}) AS BIGINT)"
+
+
+def _make(pattern: str, groups: tuple[int, ...]) -> str:
+    return "try(make_timestamp(" + ", ".join(_g(pattern, g) for g in groups) + "))"
+
+
+_OFFSET = f"regexp_extract(ts_text, '{_ISO}', 7)"
+_OFFSET_MINUTES = (f"CASE WHEN {_OFFSET} IN ('', 'Z') THEN 0 ELSE "
+                   f"(CASE WHEN substr({_OFFSET}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+                   f"(CAST(substr({_OFFSET}, 2, 2) AS INTEGER) * 60 + CAST(substr({_OFFSET}, 5, 2) AS INTEGER)) END")
+_HTTP_MONTH = f"(instr('JanFebMarAprMayJunJulAugSepOctNovDec', regexp_extract(ts_text, '{_HTTP}', 2)) + 2) // 3"
+
+_PARSE_TEXTS = f"""texts AS (SELECT DISTINCT ts AS ts_text FROM decoded),
+parsed AS (SELECT ts_text, CASE
+  WHEN regexp_matches(ts_text, '{_ISO}') THEN {_make(_ISO, (1, 2, 3, 4, 5, 6))} - {_OFFSET_MINUTES} * INTERVAL 1 MINUTE
+  WHEN regexp_matches(ts_text, '{_DATE}') THEN try(make_timestamp({_g(_DATE, 1)}, {_g(_DATE, 2)}, {_g(_DATE, 3)}, 0, 0, 0))
+  WHEN regexp_matches(ts_text, '{_EPOCH}') THEN to_timestamp(CAST(ts_text AS BIGINT)) AT TIME ZONE 'UTC'
+  WHEN regexp_matches(ts_text, '{_COMPACT}') THEN {_make(_COMPACT, (1, 2, 3, 4, 5, 6))}
+  WHEN regexp_matches(ts_text, '{_DMY}') THEN {_make(_DMY, (3, 2, 1, 4, 5, 6))}
+  WHEN regexp_matches(ts_text, '{_HTTP}') THEN try(make_timestamp({_g(_HTTP, 3)}, {_HTTP_MONTH}, {_g(_HTTP, 1)},
+       {_g(_HTTP, 4)}, {_g(_HTTP, 5)}, {_g(_HTTP, 6)}))
+  END AS event_time
+FROM texts)"""
+EVENT_TIME_TEXTS = f"WITH {DECODED}, {_PARSE_TEXTS} SELECT ts_text, event_time FROM parsed"
+UNPARSED_TIME_BY_AGENT = f"""WITH {DECODED}, {_PARSE_TEXTS}
+SELECT agent_id, count(*) FILTER (WHERE p.event_time IS NULL)::BIGINT AS unparsed, count(*)::BIGINT AS accepted
+FROM accepted a JOIN parsed p ON a.ts = p.ts_text GROUP BY agent_id HAVING count(*) FILTER (WHERE p.event_time IS NULL) > 0"""

@@ -45,7 +45,8 @@ def start_summary(decoded: DataFrame, snapshots_root: str, checkpoint: str,
 
 
 def latest_summary(spark: SparkSession, snapshots_root: str) -> DataFrame:
-    return read_latest_load(spark, snapshots_root, SUMMARY_DDL)
+    """The newest summary snapshot, in reporting order."""
+    return summary.order_summary(read_latest_load(spark, snapshots_root, SUMMARY_DDL))
 
 
 def start_quarantine(decoded: DataFrame, quarantine_root: str, checkpoint: str,

@@ -84,7 +84,7 @@ def test_approximate_agents_within_ten_percent(spark, data):
         assert abs(approx[rule] - n) <= 0.1 * n, rule
 
 
-def test_unparsed_time_by_agent_against_row_checks(spark, data):
+def test_unparsed_time_by_agent_against_each_row(spark, data):
     valid = reports.valid_alerts(spark, data).select("agent_id", "ts").collect()
     texts = {r["ts_text"]: r["event_time"] for r in reports.parse_event_time(spark, data).collect()}
     want = {}

@@ -44,6 +44,8 @@ CASES = {
     "rate panel": (pipeline.dashboard_rates, sql.RATE_PANEL),
     "stat panel": (pipeline.dashboard_latest, sql.STAT_PANEL_LATEST),
     "rejected lines": (pipeline.malformed_quarantine, sql.REJECTED_LINES),
+    "event time texts": (reports.parse_event_time, sql.EVENT_TIME_TEXTS),
+    "unparsed times by agent": (reports.unparsed_time_by_agent, sql.UNPARSED_TIME_BY_AGENT),
     "forwarded lines": (pipeline.topic_publish, sql.ACCEPTED_FORWARDED),
 }
 
