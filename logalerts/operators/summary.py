@@ -43,27 +43,27 @@ def combination_counts(alerts: DataFrame) -> DataFrame:
 
 
 def summary_from_counts(combos: DataFrame) -> DataFrame:
-    """The ordered summary from combination counts; a lone total of 0 when there are none."""
-    spark = combos.sparkSession
+    """The ordered summary from combination counts; a lone total of 0 when there are none.
+
+    The total is a global aggregate, which returns its row even on empty
+    input; the three breakdowns are grouping sets over the same counts, so
+    both branches reuse one exchange of the combination counts.
+    """
+    total = combos.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("alert_count")).select(
+        F.lit("total").alias("dimension"), F.lit("").alias("label"), "alert_count",
+        F.lit(None).cast("int").alias("_severity"))
     grouped = combos.groupingSets(
-        [[], ["rule"], ["agent_id"], ["severity"]], "rule", "agent_id", "severity"
+        [["rule"], ["agent_id"], ["severity"]], "rule", "agent_id", "severity"
     ).agg(F.sum("n").alias("alert_count"), F.grouping_id().alias("gid"))
-    # grouping_id bits follow (rule, agent_id, severity): 7 total, 3 rule, 5 agent, 6 severity.
-    dimension = (F.when(F.col("gid") == 7, "total").when(F.col("gid") == 3, "rule")
-                 .when(F.col("gid") == 5, "agent").otherwise("severity"))
-    label = (F.when(F.col("gid") == 7, F.lit(""))
-             .when(F.col("gid") == 3, F.col("rule"))
+    # grouping_id bits follow (rule, agent_id, severity): 3 rule, 5 agent, 6 severity.
+    dimension = F.when(F.col("gid") == 3, "rule").when(F.col("gid") == 5, "agent").otherwise("severity")
+    label = (F.when(F.col("gid") == 3, F.col("rule"))
              .when(F.col("gid") == 5, F.col("agent_id"))
              .otherwise(F.col("severity").cast("string")))
-    rows = grouped.select(dimension.alias("dimension"), label.alias("label"),
-                          F.col("alert_count").cast("long").alias("alert_count"),
-                          F.when(F.col("gid") == 6, F.col("severity")).alias("_severity"))
-    zero = spark.createDataFrame(
-        [("total", "", 0, None)], "dimension string, label string, alert_count long, _severity int")
-    # Grouping sets return no row on empty input; a zero total keeps the snapshot whole.
-    whole = (rows.unionByName(zero)
-             .groupBy("dimension", "label", "_severity").agg(F.sum("alert_count").alias("alert_count")))
-    return _in_report_order(whole, F.col("_severity"))
+    parts = grouped.select(dimension.alias("dimension"), label.alias("label"),
+                           F.col("alert_count").cast("long").alias("alert_count"),
+                           F.when(F.col("gid") == 6, F.col("severity")).alias("_severity"))
+    return _in_report_order(total.unionByName(parts), F.col("_severity"))
 
 
 def _in_report_order(rows: DataFrame, severity: Column) -> DataFrame:
