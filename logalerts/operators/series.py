@@ -78,6 +78,13 @@ def _clean(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("value").isNotNull()).select(*SERIES, "sample_ts", "value").distinct()
 
 
+BLOCK_SECONDS = 86_400
+
+
+def _block(t: Column) -> Column:
+    return F.floor(t / F.lit(BLOCK_SECONDS * MICROS)).cast("long")
+
+
 def counter_rate(samples: DataFrame, seconds: int = 60) -> DataFrame:
     """Per-second increase over each sample's trailing window (t - seconds, t].
 
@@ -86,21 +93,32 @@ def counter_rate(samples: DataFrame, seconds: int = 60) -> DataFrame:
     sample in the window; fewer than two samples give no row, and nothing is
     extrapolated to the window edges.  The first sample's own delta reaches
     outside the window, so it is taken off the windowed sum.
+
+    Series are cut into day blocks, each sorted in its own task; a block also
+    receives the samples of the preceding ``seconds`` as context, which is all
+    its windows can reach, so a long history never lands in one task.
     """
     t = F.unix_micros("sample_ts")
-    ordered = Window.partitionBy(*SERIES).orderBy(t)
-    frame = ordered.rangeBetween(-(seconds * MICROS - 1), 0)
+    clean = _clean(samples).withColumn("t", t)
+    own = clean.withColumn("block", _block(F.col("t"))).withColumn("own", F.lit(True))
+    reach = (seconds * MICROS) - 1
+    context = (clean.withColumn("block", _block(F.col("t") + F.lit(reach)))
+               .where(F.col("block") != _block(F.col("t")))
+               .withColumn("own", F.lit(False)))
+    rows = own.unionByName(context)
+    ordered = Window.partitionBy(*SERIES, "block").orderBy("t")
+    frame = ordered.rangeBetween(-reach, 0)
     prev = F.lag("value").over(ordered)
-    with_delta = _clean(samples).withColumn(
+    with_delta = rows.withColumn(
         "delta", F.when(prev.isNull(), F.lit(None)).when(F.col("value") >= prev, F.col("value") - prev)
         .otherwise(F.col("value")))
     windowed = with_delta.select(
-        *SERIES, "sample_ts",
+        *SERIES, "sample_ts", "own",
         F.count(F.lit(1)).over(frame).alias("n"),
-        (t - F.min(t).over(frame)).alias("span"),
+        (F.col("t") - F.min("t").over(frame)).alias("span"),
         (F.coalesce(F.sum("delta").over(frame), F.lit(0))
          - F.coalesce(F.first("delta").over(frame), F.lit(0))).alias("increase"))
-    return (windowed.where((F.col("n") >= 2) & (F.col("span") > 0))
+    return (windowed.where(F.col("own") & (F.col("n") >= 2) & (F.col("span") > 0))
             .select(*SERIES, "sample_ts",
                     (F.col("increase") / (F.col("span") / F.lit(float(MICROS)))).alias("rate")))
 
@@ -112,10 +130,23 @@ def counter_latest(samples: DataFrame) -> DataFrame:
 
 
 def counter_resets(samples: DataFrame) -> DataFrame:
-    """Samples whose value is below the series' previous non-NULL sample."""
-    prev = F.lag("value").over(Window.partitionBy(*SERIES).orderBy("sample_ts"))
-    return (_clean(samples).withColumn("previous_value", prev)
-            .where(F.col("value") < F.col("previous_value")))
+    """Samples whose value is below the series' previous non-NULL sample.
+
+    Day blocks are ordered in separate tasks; each block's first sample takes
+    its previous value from the last sample of the latest earlier block, found
+    from one small row per (series, block).
+    """
+    clean = _clean(samples).withColumn("block", _block(F.unix_micros("sample_ts")))
+    ordered = Window.partitionBy(*SERIES, "block").orderBy("sample_ts")
+    last_of_block = clean.groupBy(*SERIES, "block").agg(
+        F.max_by("value", "sample_ts").alias("block_last"))
+    carried = last_of_block.select(
+        *SERIES, "block", F.lag("block_last").over(Window.partitionBy(*SERIES).orderBy("block")).alias("carry"))
+    with_prev = (clean.withColumn("previous_value", F.lag("value").over(ordered))
+                 .join(carried, [*SERIES, "block"], "left")
+                 .withColumn("previous_value", F.coalesce("previous_value", "carry")))
+    return (with_prev.where(F.col("value") < F.col("previous_value"))
+            .select(*SERIES, "sample_ts", "value", "previous_value"))
 
 
 def latest_sample_time(samples: DataFrame) -> Column:

@@ -71,3 +71,45 @@ def test_recent_range_is_inclusive(spark):
     rows = [("s", "i", "m", at(s), s) for s in (0, 99, 100, 1000)]
     got = series.recent_range(spark.createDataFrame(rows, COUNTER_SAMPLES), minutes=15).collect()
     assert sorted(r["value"] for r in got) == [100, 1000]
+
+
+def _brute_rates(points, seconds=60):
+    """Rates by definition, over integer microsecond times."""
+    out = {}
+    for i, (t, _) in enumerate(points):
+        window = [(u, v) for u, v in points[: i + 1] if u > t - seconds * 1_000_000]
+        if len(window) < 2 or window[-1][0] == window[0][0]:
+            continue
+        inc = sum(v - p if v >= p else v for (_, p), (_, v) in zip(window, window[1:]))
+        out[t] = inc / ((window[-1][0] - window[0][0]) / 1_000_000)
+    return out
+
+
+def test_rates_and_resets_across_day_blocks(spark):
+    import random
+
+    rng = random.Random(7)
+    day = 86_400 * 1_000_000
+    points, value, t = [], 0, day - 300_000_000
+    while t < day + 300_000_000:
+        value = rng.randint(0, 5) if rng.random() < 0.05 else value + rng.randint(0, 9)
+        points.append((t, value))
+        t += 5_000_000 + rng.randint(0, 999_999)
+    points += [(3 * day + 10_000_000, 3), (3 * day + 14_000_000, 8)]  # a restart after a two-day gap
+    rows = [("server", "i", "m", EPOCH + dt.timedelta(microseconds=u), v) for u, v in points]
+    samples = spark.createDataFrame(rows, COUNTER_SAMPLES)
+
+    def micros(ts):
+        return (ts - EPOCH) // dt.timedelta(microseconds=1)
+
+    got = {micros(r["sample_ts"]): r["rate"] for r in series.counter_rate(samples).collect()}
+    want = _brute_rates(points)
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-9, k
+
+    resets = {(micros(r["sample_ts"]), r["value"], r["previous_value"])
+              for r in series.counter_resets(samples).collect()}
+    want_resets = {(t2, v2, v1) for (t1, v1), (t2, v2) in zip(points, points[1:]) if v2 < v1}
+    assert resets == want_resets
+    assert any(a > 2 * day for a, _, _ in want_resets)
