@@ -152,9 +152,9 @@ def server_metrics(wire_lines: DataFrame, deliveries: DataFrame, connection_even
     root = out_root.rstrip("/")
     events = counters.counter_events(wire.decode_alerts(wire_lines), deliveries, connection_events)
     samples = series.counter_samples(events, job, instance, step)
-    samples.write.mode("overwrite").parquet(f"{root}/counter_samples")
+    samples.write.parquet(f"{root}/counter_samples")
     stored = spark.read.parquet(f"{root}/counter_samples")
     rates = series.counter_rate(stored.where(F.col("metric").isin(*series.RATE_METRICS)))
-    rates.write.mode("overwrite").parquet(f"{root}/counter_rates")
-    series.counter_latest(stored).write.mode("overwrite").parquet(f"{root}/counter_latest")
+    rates.write.parquet(f"{root}/counter_rates")
+    series.counter_latest(stored).write.parquet(f"{root}/counter_latest")
     return spark.read.parquet(f"{root}/counter_rates")

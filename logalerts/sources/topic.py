@@ -26,8 +26,8 @@ def publish_lines(lines: DataFrame, target: str | None, fmt: str = "text",
     FALSE when it failed and ``on_error="record"``; NULL when publishing is
     switched off (``target`` is None), in which case nothing is written.  By
     default a failed write raises, so a stream stops and replays the batch.
-    Folder targets write one sub-folder per ``batch_id`` and overwrite it,
-    so a replayed batch leaves one copy.
+    Folder targets write one ``batch=<id>`` partition per ``batch_id`` and
+    replace only that partition, so a replayed batch leaves one copy.
     """
     cols = [c for c in ("value", "arrived_at") if c in lines.columns]
     if target is None:
@@ -40,10 +40,13 @@ def publish_lines(lines: DataFrame, target: str | None, fmt: str = "text",
             for key, val in (options or {}).items():
                 writer = writer.option(key, val)
             writer.save()
+        elif batch_id is None:
+            payload.write.mode("append").option("lineSep", "\n").text(target)
         else:
-            folder = f"{target.rstrip('/')}/batch={batch_id}" if batch_id is not None else target
-            mode = "overwrite" if batch_id is not None else "append"
-            payload.write.mode(mode).option("lineSep", "\n").text(folder)
+            # Only this batch's partition is replaced, so a replay leaves one copy.
+            (payload.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+             .option("lineSep", "\n").text(target))
     except Exception as exc:
         if on_error != "record":
             raise PublishError(f"forwarding to {target} failed") from exc
