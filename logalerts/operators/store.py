@@ -64,3 +64,35 @@ def top_agents(alert_table: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("alert_count"), F.asc("agent_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("alert_count"), F.asc("agent_id")))
     return top.select(rank.cast("int").alias("rank"), "agent_id", "alert_count").orderBy("rank")
+
+
+def hits_by_source_file(alert_table: DataFrame) -> DataFrame:
+    """Per (source_file, rule_name): stored alerts and distinct agents, busiest first.
+
+    Shows which kinds of log trigger which rules, e.g. a web-scan rule firing
+    on database logs, which points at a rule that needs narrowing.
+    """
+    return (alert_table.groupBy("source_file", "rule_name")
+            .agg(F.count(F.lit(1)).alias("alert_count"), F.countDistinct("agent_id").alias("agents"))
+            .orderBy(F.desc("alert_count"), "source_file", "rule_name"))
+
+
+def spikes_by_agent(alert_table: DataFrame, min_alerts: int = 5, factor: float = 3.0,
+                    baseline_minutes: int = 60) -> DataFrame:
+    """Minutes in which an agent raised at least ``min_alerts`` alerts and more than
+    ``factor`` times its average per minute over the preceding ``baseline_minutes``.
+
+    Alerts are reduced to one row per (agent, minute) before the window, so
+    the window's size per agent follows the time span, not the alert volume;
+    minutes without alerts count as zero in the baseline.
+    """
+    minute = F.date_trunc("minute", "ts")
+    per_minute = (alert_table.where(F.col("ts").isNotNull())
+                  .groupBy("agent_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("alert_count")))
+    m = (F.unix_seconds("minute") / 60).cast("long")
+    trailing = Window.partitionBy("agent_id").orderBy(m).rangeBetween(-baseline_minutes, -1)
+    scored = per_minute.withColumn(
+        "baseline", F.coalesce(F.sum("alert_count").over(trailing), F.lit(0)) / F.lit(float(baseline_minutes)))
+    return (scored.where((F.col("alert_count") >= min_alerts)
+                         & (F.col("alert_count") > F.col("baseline") * factor))
+            .select("agent_id", "minute", "alert_count", "baseline"))

@@ -121,6 +121,17 @@ STORED_TOP_AGENTS = """SELECT row_number() OVER (ORDER BY alert_count DESC, agen
   agent_id, alert_count FROM (SELECT agent_id, count(*)::BIGINT AS alert_count FROM alert_store GROUP BY agent_id)
 ORDER BY rank LIMIT 20"""
 
+STORED_HITS_BY_SOURCE_FILE = """SELECT source_file, rule_name, count(*)::BIGINT AS alert_count,
+  count(DISTINCT agent_id)::BIGINT AS agents FROM alert_store GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2"""
+STORED_AGENT_SPIKES = """WITH per_minute AS (
+  SELECT agent_id, date_trunc('minute', ts AT TIME ZONE 'UTC') AS minute, count(*)::BIGINT AS alert_count
+  FROM alert_store WHERE ts IS NOT NULL GROUP BY 1, 2),
+scored AS (SELECT p.agent_id, p.minute, p.alert_count,
+  coalesce((SELECT sum(q.alert_count) FROM per_minute q WHERE q.agent_id = p.agent_id
+            AND q.minute >= p.minute - INTERVAL 60 MINUTE AND q.minute < p.minute), 0) / 60.0 AS baseline
+  FROM per_minute p)
+SELECT agent_id, minute, alert_count, baseline FROM scored WHERE alert_count >= 5 AND alert_count > baseline * 3"""
+
 # ---- counter series -----------------------------------------------------------------------
 
 _CLEAN_SAMPLES = """clean AS (SELECT DISTINCT job, instance, metric, sample_ts, value FROM counter_samples

@@ -176,6 +176,15 @@ def top_agents_by_alerts(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     return store.top_agents(_alert_store(spark, data_dir), k)
 
 
+def rule_hits_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.hits_by_source_file(_alert_store(spark, data_dir))
+
+
+def alert_spikes_by_agent(spark: SparkSession, data_dir: str, min_alerts: int = 5,
+                          factor: float = 3.0) -> DataFrame:
+    return store.spikes_by_agent(_alert_store(spark, data_dir), min_alerts, factor)
+
+
 # ---- the alert topic --------------------------------------------------------------------
 
 def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ CASES = {
     "by agent and rule": (reports.alerts_by_agent_and_rule, sql.STORED_BY_AGENT_AND_RULE),
     "hourly by rule": (reports.hourly_alerts_by_rule, sql.STORED_HOURLY_BY_RULE),
     "top agents": (reports.top_agents_by_alerts, sql.STORED_TOP_AGENTS),
+    "hits by source file": (reports.rule_hits_by_source_file, sql.STORED_HITS_BY_SOURCE_FILE),
+    "agent spikes": (reports.alert_spikes_by_agent, sql.STORED_AGENT_SPIKES),
     "series latest": (pipeline.counter_latest, sql.SERIES_LATEST),
     "series resets": (pipeline.counter_resets, sql.SERIES_RESETS),
     "series rates": (pipeline.counter_rate, sql.SERIES_RATES),
