@@ -14,6 +14,23 @@ from pyspark.sql import types as T
 from logalerts.schemas import ALERT_TABLE, ALERT_TABLE_COLUMNS
 
 SORT_KEYS = ["ts", "agent_id", "rule_name"]
+# Aim for output files of about this many input bytes per range partition.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def range_partitions(frame: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partitions for a range shuffle: the optimizer's size estimate over the target.
+
+    An explicit count is needed because adaptive execution neither splits nor
+    merges range partitions given by number; without an estimate the
+    session's shuffle partitions are used.
+    """
+    spark = frame.sparkSession
+    try:
+        size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, -(-size // target_bytes))
 
 
 def _overwrite_load(frame: DataFrame, root: str, partitions: list[str]) -> None:
@@ -24,25 +41,39 @@ def _overwrite_load(frame: DataFrame, root: str, partitions: list[str]) -> None:
 def append_alerts(normalized: DataFrame, root: str, load_id: str) -> None:
     """Append alert-table rows, partitioned by event date, sorted within files.
 
-    Rows are range-partitioned on (event_date, ts, agent_id, rule_name), so
-    each file covers a narrow time slice and a busy day or agent is split
-    across tasks; within files they are sorted by (ts, agent_id, rule_name)
-    with NULL ts first.  Identical rows are all kept.
+    Rows are range-partitioned on (event_date, ts, agent_id, rule_name), about
+    256 MB of input per partition, so each file covers a narrow time slice and
+    a busy day or agent is split across tasks; within files they are sorted by
+    (ts, agent_id, rule_name) with NULL ts first.  Identical rows are all kept.
     """
     keyed = normalized.select(*ALERT_TABLE_COLUMNS).withColumn("event_date", F.to_date("ts"))
-    ordered = (keyed.repartitionByRange("event_date", *SORT_KEYS)
-               .sortWithinPartitions("event_date", *SORT_KEYS)
+    # A row hash after the sort keys splits a hot (ts, agent, rule) - a broken
+    # clock on a busy agent - across range partitions without changing the order.
+    spread = F.xxhash64("source_file", "original_log_line", "severity", "ingest_time")
+    keys = [F.col("event_date"), *[F.col(k) for k in SORT_KEYS], spread]
+    ordered = (keyed.repartitionByRange(range_partitions(keyed), *keys)
+               .sortWithinPartitions(*keys)
                .withColumn("load_id", F.lit(load_id)))
     _overwrite_load(ordered, root, ["event_date", "load_id"])
 
 
-def read_alerts(spark: SparkSession, root: str, load_id: str | None = None) -> DataFrame:
-    """The alert table's seven columns (optionally one load)."""
+def read_alerts(spark: SparkSession, root: str, load_id: str | None = None,
+                t_from=None, t_to=None) -> DataFrame:
+    """The alert table's seven columns, optionally one load or a time range.
+
+    A range [t_from, t_to) also restricts the ``event_date`` folders, so only
+    the days it touches are listed and read; within them the ts bounds reach
+    the Parquet row-group statistics.
+    """
     schema = T.StructType([*ALERT_TABLE.fields, T.StructField("event_date", T.DateType()),
                            T.StructField("load_id", T.StringType())])
     frame = spark.read.schema(schema).option("basePath", root).parquet(root)
     if load_id is not None:
         frame = frame.where(F.col("load_id") == load_id)
+    if t_from is not None and t_to is not None:
+        lo, hi = F.lit(t_from).cast("timestamp"), F.lit(t_to).cast("timestamp")
+        frame = frame.where(F.col("event_date").between(F.to_date(lo), F.to_date(hi))
+                            & (F.col("ts") >= lo) & (F.col("ts") < hi))
     return frame.select(*ALERT_TABLE_COLUMNS)
 
 
