@@ -11,9 +11,24 @@ def batch_load_id(batch_id: int, prefix: str = "") -> str:
     return f"{prefix}{batch_id:012d}"
 
 
-def start(frame_writer, checkpoint: str, trigger: dict | None, default: dict):
-    writer = frame_writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or default)).start()
+def start(frame_writer, checkpoint: str, trigger: dict | None, default: dict,
+          state_partitions: int | None = None, spark: SparkSession | None = None):
+    """Start a query; ``state_partitions`` sets how many partitions its state has.
+
+    A stateful query keeps the shuffle partition count it first started with
+    for its whole life, so the count is applied only while the query starts
+    and the session's setting is restored afterwards.
+    """
+    writer = frame_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or default))
+    if state_partitions is None or spark is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_latest_load(spark: SparkSession, root: str, ddl: str) -> DataFrame:

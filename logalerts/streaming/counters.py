@@ -23,7 +23,7 @@ SAMPLE_DDL = "job string, instance string, metric string, sample_ts timestamp, v
 def start_counters(decoded: DataFrame | None, deliveries: DataFrame | None,
                    connection_events: DataFrame | None, samples_root: str, checkpoint: str,
                    job: str = "server", instance: str = "local",
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     events = counters.counter_events(decoded, deliveries, connection_events)
     totals = events.groupBy("metric").agg(F.count(F.lit(1)).alias("n"))
     spark = events.sparkSession
@@ -37,7 +37,7 @@ def start_counters(decoded: DataFrame | None, deliveries: DataFrame | None,
         tables.append_by_load(snapshot, samples_root, batch_load_id(batch_id))
 
     return start(totals.writeStream.outputMode("complete").foreachBatch(write_snapshot),
-                 checkpoint, trigger, SAMPLE_TRIGGER)
+                 checkpoint, trigger, SAMPLE_TRIGGER, state_partitions, spark)
 
 
 def latest_counters(spark: SparkSession, samples_root: str) -> DataFrame:

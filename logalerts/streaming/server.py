@@ -33,7 +33,7 @@ def landed_lines(spark: SparkSession, landing_root: str, max_files_per_trigger:
 
 
 def start_summary(decoded: DataFrame, snapshots_root: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Cumulative summary: state is one count per (agent, rule, severity)."""
     combos = summary.combination_counts(wire.valid_alerts(decoded))
 
@@ -41,7 +41,7 @@ def start_summary(decoded: DataFrame, snapshots_root: str, checkpoint: str,
         tables.append_by_load(summary.summary_from_counts(batch), snapshots_root, batch_load_id(batch_id))
 
     return start(combos.writeStream.outputMode("complete").foreachBatch(write_snapshot),
-                 checkpoint, trigger, SUMMARY_TRIGGER)
+                 checkpoint, trigger, SUMMARY_TRIGGER, state_partitions, decoded.sparkSession)
 
 
 def latest_summary(spark: SparkSession, snapshots_root: str) -> DataFrame:
@@ -94,7 +94,7 @@ class ServerStreams:
 
 def start_server(spark: SparkSession, landing_root: str, out: ServerOutputs, checkpoint_root: str,
                  trigger: dict | None = None, summary_trigger: dict | None = None,
-                 on_error: str = "fail") -> ServerStreams:
+                 on_error: str = "fail", state_partitions: int | None = None) -> ServerStreams:
     root = checkpoint_root.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -114,7 +114,7 @@ def start_server(spark: SparkSession, landing_root: str, out: ServerOutputs, che
     lines = start(landed_lines(spark, landing_root).writeStream.foreachBatch(process),
                   f"{root}/lines", trigger, LINE_TRIGGER)
     snapshots = start_summary(landed_lines(spark, landing_root), out.summary, f"{root}/summary",
-                              summary_trigger or trigger)
+                              summary_trigger or trigger, state_partitions)
     return ServerStreams(lines, snapshots)
 
 
