@@ -51,13 +51,10 @@ def shared_root(spark: SparkSession) -> str:
     The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset
     (a local session, a test) is a fresh local folder created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="logalerts-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
