@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from logalerts.schemas import COUNTER_METRICS
-from logalerts.session import shared_root
+from logalerts.session import stage_table
 
 SERIES = ["job", "instance", "metric"]
 MICROS = 1_000_000
@@ -44,9 +44,8 @@ def counter_samples(events: DataFrame, job: str = "server", instance: str = "loc
     per_tick = (events.where(F.col("metric").isin(*metrics))
                 .groupBy("metric", _tick_seconds(F.col("arrived_at"), step).alias("tick"))
                 .agg(F.count(F.lit(1)).alias("n")))
-    # Cut the lineage once: the bounds and the grid join both read these counts.
-    shared_root(spark)
-    per_tick = per_tick.checkpoint(eager=True)
+    # Written once: the bounds and the grid join both read these counts.
+    per_tick = stage_table(per_tick, "counter-ticks")
     lo, hi = per_tick.agg(F.min("tick"), F.max("tick")).first()
     names = list(metrics)
     if lo is None:

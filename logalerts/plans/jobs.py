@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logalerts.operators import counters, detect, series, summary, topic, wire
 from logalerts.schemas import BUILTIN_RULES
-from logalerts.session import ensure_utc, shared_root
+from logalerts.session import ensure_utc, stage_table
 from logalerts.sources import archive, landing, tables
 from logalerts.sources.topic import publish_lines, read_topic
 
@@ -24,10 +24,9 @@ METRIC_DDL = "metric string, value bigint"
 INVALID_JSON = "invalid_json"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Materialise once on shared storage so several outputs share one read."""
-    shared_root(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+def materialize(frame: DataFrame, name: str = "stage") -> DataFrame:
+    """Write once on shared storage so several outputs share one computation."""
+    return stage_table(frame, name)
 
 
 # ---- agent --------------------------------------------------------------------------
@@ -69,7 +68,7 @@ def server_ingest(lines: DataFrame, out: ServerOutputs, load_id: str,
     The decoded lines are materialised once, and valid and quarantined rows,
     the summary and the counters are all derived from that single read.
     """
-    verdict = materialize(wire.with_verdict(wire.decode_alerts(lines)))
+    verdict = materialize(wire.with_verdict(wire.decode_alerts(lines)), "decoded-lines")
     tables.append_by_load(wire.quarantine(verdict), out.quarantine, load_id)
     valid = verdict.where(F.col("valid"))
     deliveries = publish_lines(valid.select("value", "arrived_at"), out.topic,
@@ -98,7 +97,7 @@ def load_topic(records: DataFrame, table_root: str, quarantine_root: str, load_i
 
     Also records the consumed offset range per partition under ``_offsets``.
     """
-    consumed = materialize(consume_records(records))
+    consumed = materialize(consume_records(records), "consumed-records")
     bad = consumed.where(F.col("corrupt")).select(
         "partition", "offset", F.col("raw_value").alias("value"), F.lit(INVALID_JSON).alias("reason"))
     tables.append_by_load(bad, quarantine_root, load_id)

@@ -63,6 +63,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stage_table(frame, name: str):
+    """Write ``frame`` once as Parquet on shared storage and read it back.
+
+    Cuts the lineage so several outputs share one computation; unlike an RDD
+    checkpoint the plan runs once, and a lost executor costs a re-read of the
+    written files rather than a recomputation.
+    """
+    spark = frame.sparkSession
+    path = new_run_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def send_code_by_value(module) -> None:
     """Ship a module's Python code to tasks inside the pickled functions.
 
