@@ -56,11 +56,12 @@ _FIELDS = ("agent_id", "ts", "rule", "severity", "src", "line")
 
 def _compare(frame: DataFrame, source: str) -> DataFrame:
     value = F.col("value")
-    lenient = frame.select(
-        F.lit(source).alias("source"), "value",
-        *[(decode_severity(value) if k == "severity" else decode_string_field(value, k)).alias("l_" + k)
-          for k in _FIELDS])
-    both = with_strict_fields(lenient, "value", "s_")
+    # Parse first: the JSON-to-VARIANT projection runs outside generated code,
+    # so the regex-heavy lenient reading is added after it, where it is generated.
+    strict = with_strict_fields(frame.select(F.lit(source).alias("source"), "value"), "value", "s_")
+    both = strict.select(
+        "*", *[(decode_severity(value) if k == "severity" else decode_string_field(value, k)).alias("l_" + k)
+               for k in _FIELDS])
 
     def differing(k: str) -> Column:
         return F.when(~F.col("l_" + k).eqNullSafe(F.col("s_" + k)), F.struct(
