@@ -9,7 +9,8 @@ all nodes mount, and emits each complete line once:
 * the stream offset holds, per file, the byte position after the last
   complete line, the file's identity (device and inode) and its first bytes;
 * the driver only lists files and plans byte ranges that end on a newline;
-  executors read the ranges, in chunks of at most ``chunk_bytes``;
+  executors read the ranges, a task taking up to ``chunk_bytes`` (large
+  appends are cut into several tasks, small ones share one);
 * a half-written line waits until its newline arrives;
 * a file that shrank, was replaced (new inode) or whose first bytes changed
   is read again from byte 0;
@@ -34,7 +35,7 @@ _SCAN_BLOCK = 64 * 1024
 
 
 @dataclass
-class ByteRange(InputPartition):
+class ByteRange:
     path: str
     agent_id: str
     source_file: str
@@ -43,6 +44,13 @@ class ByteRange(InputPartition):
     first: bool
 
 
+@dataclass
+class RangeBatch(InputPartition):
+    """Byte ranges read by one task: many small appends share a task."""
+
+    ranges: list
+
+
 def _agent_and_source(root: str, path: str) -> tuple[str, str] | None:
     rel = os.path.relpath(path, root).split(os.sep)
     if len(rel) < 2 or not rel[0].startswith("agent_id="):
@@ -129,9 +137,27 @@ class GrowingLinesReader(DataSourceStreamReader):
                 stop = min(hi, pos + self.chunk)
                 parts.append(ByteRange(path, agent_id, source_file, pos, stop, pos == lo))
                 pos = stop
-        return parts
+        return self._pack(parts)
+
+    def _pack(self, ranges: list) -> list:
+        """Group ranges, in order, into tasks of up to ``chunk_bytes`` each."""
+        batches, current, size = [], [], 0
+        for r in ranges:
+            if current and size + (r.end - r.start) > self.chunk:
+                batches.append(RangeBatch(current))
+                current, size = [], 0
+            current.append(r)
+            size += r.end - r.start
+        if current:
+            batches.append(RangeBatch(current))
+        return batches
+
+    def read(self, partition: RangeBatch):
+        for byte_range in partition.ranges:
+            yield from self._read_range(byte_range)
 
-    def read(self, partition: ByteRange):
+    @staticmethod
+    def _read_range(partition: ByteRange):
         # A line belongs to the chunk it starts in: skip a partial first line
         # unless the chunk starts a range, and finish the last line past the end.
         with open(partition.path, "rb") as handle:

@@ -80,3 +80,21 @@ def test_latest_skips_existing_content(spark, scratch):
     f.append("web-2", "/var/log/new.log", b"new file line\n")
     f.poll()
     assert sorted(line for *_, line in f.lines()) == ["new file line", "new line"]
+
+
+def test_small_chunks_cut_lines_exactly_once(spark, scratch):
+    from logalerts.sources.follow import follow_logs
+
+    logs = os.path.join(scratch, "logs")
+    os.makedirs(os.path.join(logs, "agent_id=a", "var"))
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(5000)]
+    with open(os.path.join(logs, "agent_id=a", "var", "big.log"), "w") as handle:
+        handle.write("\n".join(lines) + "\nhalf")
+    with open(os.path.join(logs, "agent_id=a", "var", "small.log"), "w") as handle:
+        handle.write("s1\ns2\n")
+    query = (follow_logs(spark, logs, "earliest", chunk_bytes=4096).select("line").writeStream
+             .format("parquet").option("path", os.path.join(scratch, "out"))
+             .option("checkpointLocation", os.path.join(scratch, "chk")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted(r["line"] for r in spark.read.parquet(os.path.join(scratch, "out")).collect())
+    assert got == sorted(lines + ["s1", "s2"])
