@@ -113,3 +113,26 @@ def test_rates_and_resets_across_day_blocks(spark):
     want_resets = {(t2, v2, v1) for (t1, v1), (t2, v2) in zip(points, points[1:]) if v2 < v1}
     assert resets == want_resets
     assert any(a > 2 * day for a, _, _ in want_resets)
+
+
+def test_samples_carry_across_day_blocks(spark):
+    import random
+
+    rng = random.Random(11)
+    names = ["connections_total", "alerts_received_total"]
+    events = [(rng.choice(names), at(rng.uniform(0, 2.5 * 86_400))) for _ in range(400)]
+    events += [("connections_total", at(86_400 - 5)), ("connections_total", at(86_400))]
+    frame = spark.createDataFrame(events, "metric string, arrived_at timestamp")
+    got = {(r["metric"], r["sample_ts"]): r["value"] for r in series.counter_samples(frame).collect()}
+
+    def tick(t):
+        s = (t - EPOCH).total_seconds()
+        return int(s // 5) * 5 + 5
+
+    ticks = [tick(t) for _, t in events]
+    lo, hi = min(ticks), max(ticks)
+    assert len(got) == 6 * ((hi - lo) // 5 + 1)
+    for probe in (lo, 86_400 - 5, 86_400, 86_405, 2 * 86_400 + 5, hi):
+        for metric in COUNTER_METRICS:
+            want = sum(1 for m, t in events if m == metric and (t - EPOCH).total_seconds() < probe)
+            assert got[(metric, at(probe))] == want, (metric, probe)
