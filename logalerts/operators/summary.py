@@ -67,8 +67,7 @@ def summary_from_counts(combos: DataFrame) -> DataFrame:
 
 
 def _in_report_order(rows: DataFrame, severity: Column) -> DataFrame:
-    rank = (F.when(F.col("dimension") == "total", 0).when(F.col("dimension") == "rule", 1)
-            .when(F.col("dimension") == "agent", 2).otherwise(3))
+    rank = F.array_position(F.array(*[F.lit(d) for d in SUMMARY_DIMENSIONS]), F.col("dimension"))
     return rows.orderBy(rank, severity, F.col("label")).select("dimension", "label", "alert_count")
 
 

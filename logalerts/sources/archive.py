@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logalerts.sources.lines import read_line_files, stamp, stamp_time, stamped_text
+from logalerts.sources.tables import range_partitions
 
 _FOLDERS = "agent_id string, source_file string"
 
@@ -18,12 +19,15 @@ _FOLDERS = "agent_id string, source_file string"
 def write_log_archive(log_lines: DataFrame, root: str, mode: str = "append") -> None:
     """Archive shipped lines, stamped with their read time, in file order.
 
-    Each (agent, file) is written by one task in ``byte_offset`` order (then
-    read time), so a file's lines keep their order.
+    Lines are range-partitioned on (agent, file, byte_offset) and sorted the
+    same way, so a busy file is split into consecutive part files - each in
+    ``byte_offset`` order (then read time), part names following the ranges -
+    instead of landing whole in one task.
     """
     order = [c for c in ("byte_offset", "observed_at") if c in log_lines.columns]
-    (log_lines.repartition("agent_id", "source_file")
-     .sortWithinPartitions("agent_id", "source_file", *order)
+    keys = ["agent_id", "source_file", *order]
+    (log_lines.repartitionByRange(range_partitions(log_lines), *keys)
+     .sortWithinPartitions(*keys)
      .select("agent_id", "source_file", stamp(F.col("observed_at"), F.col("line")).alias("value"))
      .write.mode(mode).partitionBy("agent_id", "source_file").option("lineSep", "\n").text(root))
 

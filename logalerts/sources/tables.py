@@ -16,6 +16,7 @@ from logalerts.schemas import ALERT_TABLE, ALERT_TABLE_COLUMNS
 SORT_KEYS = ["ts", "agent_id", "rule_name"]
 # Aim for output files of about this many input bytes per range partition.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 100_000
 
 
 def range_partitions(frame: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -26,11 +27,14 @@ def range_partitions(frame: DataFrame, target_bytes: int = TARGET_PARTITION_BYTE
     session's shuffle partitions are used.
     """
     spark = frame.sparkSession
+    fallback = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     try:
         size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, -(-size // target_bytes))
+        return fallback
+    if size >= int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1))):
+        return fallback  # no estimate for this plan
+    return min(MAX_RANGE_PARTITIONS, max(1, -(-size // target_bytes)))
 
 
 def _overwrite_load(frame: DataFrame, root: str, partitions: list[str]) -> None:
