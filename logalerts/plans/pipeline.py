@@ -35,31 +35,38 @@ def build_counter_samples(spark: SparkSession, data_dir: str, job: str = "server
 
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second rate over the trailing minute of every counter series, allowing for restarts."""
     return series.counter_rate(_samples(spark, data_dir))
 
 
 def counter_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest non-NULL value and its time for each counter series."""
     return series.counter_latest(_samples(spark, data_dir))
 
 
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples where a counter series fell below its previous value (a restart)."""
     return series.counter_resets(_samples(spark, data_dir))
 
 
 def recent_range(spark: SparkSession, data_dir: str, as_of=None, minutes: int = 15) -> DataFrame:
+    """Counter samples of the trailing 15 minutes (both ends included)."""
     return series.recent_range(_samples(spark, data_dir), as_of, minutes)
 
 
 def dashboard_rates(spark: SparkSession, data_dir: str, as_of=None, minutes: int = 15) -> DataFrame:
+    """Received, published and malformed alerts per second over the last 15 minutes."""
     return series.dashboard_rates(_samples(spark, data_dir), as_of, minutes)
 
 
 def dashboard_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest received-alerts and publish-failure totals per series (the stat panels)."""
     return series.dashboard_latest(_samples(spark, data_dir))
 
 
 def server_metrics_batch(spark: SparkSession, data_dir: str, job: str = "server",
                          instance: str = "local", step: int = 5) -> DataFrame:
+    """Event tables to 5-second counter samples, rates and latest values; returns the rates."""
     return jobs.server_metrics(read_table(spark, data_dir, "wire_lines"),
                                read_table(spark, data_dir, "deliveries"),
                                read_table(spark, data_dir, "connection_events"),
@@ -103,5 +110,6 @@ def topic_publish(spark: SparkSession, data_dir: str, publish: bool = True) -> D
 
 
 def logs_to_table(spark: SparkSession, data_dir: str, ingest_time=None) -> DataFrame:
+    """End to end: raw logs to detection, wire lines, validation, topic and the alert table."""
     return jobs.logs_to_table(spark, read_table(spark, data_dir, "log_lines").drop("byte_offset"),
                               new_run_dir(spark, "logs-to-table"), ingest_time=ingest_time)
