@@ -58,6 +58,15 @@ def _agent_and_source(root: str, path: str) -> tuple[str, str] | None:
     return rel[0][len("agent_id="):], "/" + "/".join(rel[1:])
 
 
+def posix_path(path: str) -> str:
+    """The mounted-filesystem path behind ``path``, which may be a ``file:`` URI."""
+    if path.startswith("file://"):
+        path = path[len("file://"):]
+    elif path.startswith("file:"):
+        path = path[len("file:"):]
+    return os.path.abspath(path)
+
+
 def _last_line_end(handle, size: int, floor: int) -> int:
     """Position just after the last LF at or after ``floor``; ``floor`` if none."""
     pos = size
@@ -74,7 +83,7 @@ def _last_line_end(handle, size: int, floor: int) -> int:
 
 class GrowingLinesReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
-        self.root = os.path.abspath(options["path"])
+        self.root = posix_path(options["path"])
         self.start = options.get("start", "latest")
         self.chunk = int(options.get("chunk_bytes", DEFAULT_CHUNK))
         self._planned: dict = {}
