@@ -96,3 +96,29 @@ def spikes_by_agent(alert_table: DataFrame, min_alerts: int = 5, factor: float =
     return (scored.where((F.col("alert_count") >= min_alerts)
                          & (F.col("alert_count") > F.col("baseline") * factor))
             .select("agent_id", "minute", "alert_count", "baseline"))
+
+
+def stale_agents(alert_table: DataFrame, hours: float = 6.0, as_of: datetime | str | None = None) -> DataFrame:
+    """Agents whose latest stored alert is more than ``hours`` before ``as_of``.
+
+    A host that stops raising alerts may have lost its shipper, its log files
+    or its clock.  ``as_of`` defaults to the newest event time in the table,
+    so the report over an archived or replayed table is the same as on the
+    day it was loaded.  Rows with an empty agent_id belong to no agent and
+    agents whose every ts is NULL cannot be dated; both are left out.
+
+    Each agent reduces to one row in a partial-plus-final aggregate; the
+    reference time is one value from a global aggregate, never a join.
+    """
+    agents = alert_table.where(F.col("agent_id") != "")
+    if as_of is None:
+        newest = F.lit(alert_table.agg(F.max(F.unix_micros("ts"))).first()[0]).cast("long")
+    else:
+        newest = F.unix_micros(F.lit(as_of).cast("timestamp"))
+    per_agent = agents.groupBy("agent_id").agg(F.max("ts").alias("last_ts"),
+                                               F.count(F.lit(1)).alias("alert_count"))
+    silent = (newest - F.unix_micros("last_ts")) / F.lit(3.6e9)
+    return (per_agent.where(F.col("last_ts").isNotNull())
+            .select("agent_id", "last_ts", "alert_count", silent.alias("silent_hours"))
+            .where(F.col("silent_hours") > F.lit(float(hours)))
+            .orderBy(F.desc("silent_hours"), "agent_id"))

@@ -131,6 +131,13 @@ scored AS (SELECT p.agent_id, p.minute, p.alert_count,
             AND q.minute >= p.minute - INTERVAL 60 MINUTE AND q.minute < p.minute), 0) / 60.0 AS baseline
   FROM per_minute p)
 SELECT agent_id, minute, alert_count, baseline FROM scored WHERE alert_count >= 5 AND alert_count > baseline * 3"""
+STORED_STALE_AGENTS = """WITH per_agent AS (
+  SELECT agent_id, max(ts) AS last_ts, count(*)::BIGINT AS alert_count FROM alert_store
+  WHERE agent_id <> '' GROUP BY agent_id),
+newest AS (SELECT max(ts) AS as_of FROM alert_store)
+SELECT agent_id, last_ts, alert_count, (epoch_us(as_of) - epoch_us(last_ts)) / 3.6e9 AS silent_hours
+FROM per_agent, newest WHERE last_ts IS NOT NULL AND (epoch_us(as_of) - epoch_us(last_ts)) / 3.6e9 > 6
+ORDER BY silent_hours DESC, agent_id"""
 
 # ---- counter series -----------------------------------------------------------------------
 

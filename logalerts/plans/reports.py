@@ -220,6 +220,11 @@ def alert_spikes_by_agent(spark: SparkSession, data_dir: str, min_alerts: int =
     return store.spikes_by_agent(_alert_store(spark, data_dir), min_alerts, factor)
 
 
+def stale_agents(spark: SparkSession, data_dir: str, hours: float = 6.0) -> DataFrame:
+    """Agents silent for more than ``hours`` before the newest stored alert, most silent first."""
+    return store.stale_agents(_alert_store(spark, data_dir), hours)
+
+
 # ---- the alert topic --------------------------------------------------------------------
 
 def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ CASES = {
     "top agents": (reports.top_agents_by_alerts, sql.STORED_TOP_AGENTS),
     "hits by source file": (reports.rule_hits_by_source_file, sql.STORED_HITS_BY_SOURCE_FILE),
     "agent spikes": (reports.alert_spikes_by_agent, sql.STORED_AGENT_SPIKES),
+    "stale agents": (reports.stale_agents, sql.STORED_STALE_AGENTS),
     "series latest": (pipeline.counter_latest, sql.SERIES_LATEST),
     "series resets": (pipeline.counter_resets, sql.SERIES_RESETS),
     "series rates": (pipeline.counter_rate, sql.SERIES_RATES),
