@@ -10,14 +10,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from logalerts.plans import pipeline, reports
+from logalerts.plans import reports, table_jobs
 from logalerts.session import build_session
 
 
 def available() -> dict:
-    """Every public function of (spark, data_dir) in the report and pipeline modules."""
+    """Every public function of (spark, data_dir) in the report and table-job modules."""
     found = {}
-    for module in (reports, pipeline):
+    for module in (reports, table_jobs):
         for name, func in inspect.getmembers(module, inspect.isfunction):
             if func.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logalerts.operators import topic
-from logalerts.plans import jobs, pipeline, reports
+from logalerts.plans import jobs, reports, table_jobs
 from logalerts.plans.tables import read_table
 from logalerts.sources import tables
 
@@ -57,14 +57,14 @@ def test_received_plus_malformed_is_non_empty_lines(spark, data):
 
 
 def test_published_plus_failed_is_accepted(spark, data):
-    deliveries = pipeline.topic_publish(spark, data).collect()
+    deliveries = table_jobs.topic_publish(spark, data).collect()
     assert sum(1 for r in deliveries if r["ok"]) == reports.count_total(spark, data).first()["alert_count"]
-    off = pipeline.topic_publish(spark, data, publish=False).collect()
+    off = table_jobs.topic_publish(spark, data, publish=False).collect()
     assert all(r["ok"] is None for r in off)
 
 
 def test_rates_never_negative(spark, data):
-    rates = pipeline.counter_rate(spark, data).where(F.col("rate") < 0).count()
+    rates = table_jobs.counter_rate(spark, data).where(F.col("rate") < 0).count()
     assert rates == 0
 
 
@@ -99,7 +99,7 @@ def test_unparsed_time_by_agent_against_each_row(spark, data):
 def test_topic_load_law_and_normalisation(spark, data):
     records = read_table(spark, data, "alert_topic").count()
     stamp = dt.datetime(2026, 6, 1, 0, 0, 0)
-    appended = pipeline.topic_load_batch(spark, data, ingest_time=stamp)
+    appended = table_jobs.topic_load_batch(spark, data, ingest_time=stamp)
     consumed = reports.topic_consume(spark, data)
     corrupt = consumed.where("corrupt").count()
     assert appended.count() + corrupt == records
@@ -125,7 +125,7 @@ def test_alert_table_sorted_within_files(spark, data, scratch):
 
 
 def test_logs_to_table_keeps_every_alert(spark, data):
-    stored = pipeline.logs_to_table(spark, data).select(
+    stored = table_jobs.logs_to_table(spark, data).select(
         "agent_id", "rule_name", "severity", "source_file", "original_log_line", "ts").collect()
     alerts = reports.detect_alerts(spark, data).where(F.col("agent_id") != "").collect()
     want = list((a["agent_id"], a["rule"], a["severity"], a["src"], a["line"],

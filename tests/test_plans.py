@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from logalerts.plans import pipeline, reports
+from logalerts.plans import reports, table_jobs
 
 JVM_ONLY = [
     reports.detect_alerts, reports.encode_alerts, reports.decode_alerts, reports.valid_alerts,
     reports.alert_summary, reports.ingest_counters, reports.topic_consume, reports.parse_event_time,
-    reports.decoder_disagreement, reports.alert_table_time_range, pipeline.counter_rate,
-    pipeline.counter_resets, pipeline.dashboard_rates,
+    reports.decoder_disagreement, reports.alert_table_time_range, table_jobs.counter_rate,
+    table_jobs.counter_resets, table_jobs.dashboard_rates,
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logalerts.plans import pipeline, reports
+from logalerts.plans import reports, table_jobs
 from logalerts.plans import reference_sql as sql
 from tests.conftest import assert_same_rows
 
@@ -40,16 +40,16 @@ CASES = {
     "hits by source file": (reports.rule_hits_by_source_file, sql.STORED_HITS_BY_SOURCE_FILE),
     "agent spikes": (reports.alert_spikes_by_agent, sql.STORED_AGENT_SPIKES),
     "stale agents": (reports.stale_agents, sql.STORED_STALE_AGENTS),
-    "series latest": (pipeline.counter_latest, sql.SERIES_LATEST),
-    "series resets": (pipeline.counter_resets, sql.SERIES_RESETS),
-    "series rates": (pipeline.counter_rate, sql.SERIES_RATES),
-    "recent samples": (pipeline.recent_range, sql.RECENT_SAMPLES),
-    "rate panel": (pipeline.dashboard_rates, sql.RATE_PANEL),
-    "stat panel": (pipeline.dashboard_latest, sql.STAT_PANEL_LATEST),
-    "rejected lines": (pipeline.malformed_quarantine, sql.REJECTED_LINES),
+    "series latest": (table_jobs.counter_latest, sql.SERIES_LATEST),
+    "series resets": (table_jobs.counter_resets, sql.SERIES_RESETS),
+    "series rates": (table_jobs.counter_rate, sql.SERIES_RATES),
+    "recent samples": (table_jobs.recent_range, sql.RECENT_SAMPLES),
+    "rate panel": (table_jobs.dashboard_rates, sql.RATE_PANEL),
+    "stat panel": (table_jobs.dashboard_latest, sql.STAT_PANEL_LATEST),
+    "rejected lines": (table_jobs.malformed_quarantine, sql.REJECTED_LINES),
     "event time texts": (reports.parse_event_time, sql.EVENT_TIME_TEXTS),
     "unparsed times by agent": (reports.unparsed_time_by_agent, sql.UNPARSED_TIME_BY_AGENT),
-    "forwarded lines": (pipeline.topic_publish, sql.ACCEPTED_FORWARDED),
+    "forwarded lines": (table_jobs.topic_publish, sql.ACCEPTED_FORWARDED),
 }
 
 
@@ -66,5 +66,5 @@ def test_odd_tables(spark, odd_dir, case):
 
 
 def test_counter_samples_and_rates(spark, small_dir):
-    assert_same_rows(pipeline.build_counter_samples(spark, small_dir), sql.EVENT_COUNTER_SAMPLES, small_dir)
-    assert_same_rows(pipeline.server_metrics_batch(spark, small_dir), sql.EVENT_COUNTER_RATES, small_dir)
+    assert_same_rows(table_jobs.build_counter_samples(spark, small_dir), sql.EVENT_COUNTER_SAMPLES, small_dir)
+    assert_same_rows(table_jobs.server_metrics_batch(spark, small_dir), sql.EVENT_COUNTER_RATES, small_dir)
