@@ -122,3 +122,31 @@ def stale_agents(alert_table: DataFrame, hours: float = 6.0, as_of: datetime | s
             .select("agent_id", "last_ts", "alert_count", silent.alias("silent_hours"))
             .where(F.col("silent_hours") > F.lit(float(hours)))
             .orderBy(F.desc("silent_hours"), "agent_id"))
+
+
+def new_rules_by_agent(alert_table: DataFrame, hours: float = 24.0,
+                       as_of: datetime | str | None = None) -> DataFrame:
+    """(agent, rule) pairs whose first stored alert lies within ``hours`` before ``as_of``.
+
+    A host that starts raising a rule it never raised before (a first failed
+    login, a first scan) is the usual start of an investigation.  ``as_of``
+    defaults to the newest event time in the table, as in ``stale_agents``.
+    Rows with an empty agent or rule name are left out; pairs whose every ts
+    is NULL cannot be dated and are left out too, while NULL-ts rows of a
+    dated pair still count in ``alert_count``.
+
+    One partial-plus-final aggregate per (agent, rule), so an agent holding
+    most of the rows is combined on the map side before the shuffle; the
+    reference time is one value from a global aggregate, never a join.
+    """
+    named = alert_table.where((F.col("agent_id") != "") & (F.col("rule_name") != ""))
+    if as_of is None:
+        newest = F.lit(alert_table.agg(F.max(F.unix_micros("ts"))).first()[0]).cast("long")
+    else:
+        newest = F.unix_micros(F.lit(as_of).cast("timestamp"))
+    pairs = named.groupBy("agent_id", "rule_name").agg(F.min("ts").alias("first_ts"),
+                                                        F.max("ts").alias("last_ts"),
+                                                        F.count(F.lit(1)).alias("alert_count"))
+    age = newest - F.unix_micros("first_ts")
+    return (pairs.where(F.col("first_ts").isNotNull() & (age <= F.lit(int(hours * 3.6e9))))
+            .orderBy(F.desc("first_ts"), "agent_id", "rule_name"))

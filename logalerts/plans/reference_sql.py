@@ -138,6 +138,13 @@ newest AS (SELECT max(ts) AS as_of FROM alert_store)
 SELECT agent_id, last_ts, alert_count, (epoch_us(as_of) - epoch_us(last_ts)) / 3.6e9 AS silent_hours
 FROM per_agent, newest WHERE last_ts IS NOT NULL AND (epoch_us(as_of) - epoch_us(last_ts)) / 3.6e9 > 6
 ORDER BY silent_hours DESC, agent_id"""
+STORED_NEW_RULES_BY_AGENT = """WITH pairs AS (
+  SELECT agent_id, rule_name, min(ts) AS first_ts, max(ts) AS last_ts, count(*)::BIGINT AS alert_count
+  FROM alert_store WHERE agent_id <> '' AND rule_name <> '' GROUP BY agent_id, rule_name),
+newest AS (SELECT max(ts) AS as_of FROM alert_store)
+SELECT agent_id, rule_name, first_ts, last_ts, alert_count FROM pairs, newest
+WHERE first_ts IS NOT NULL AND epoch_us(as_of) - epoch_us(first_ts) <= 24 * 3600 * 1000000::BIGINT
+ORDER BY first_ts DESC, agent_id, rule_name"""
 
 # ---- counter series -----------------------------------------------------------------------
 

@@ -225,6 +225,11 @@ def stale_agents(spark: SparkSession, data_dir: str, hours: float = 6.0) -> Data
     return store.stale_agents(_alert_store(spark, data_dir), hours)
 
 
+def new_rules_by_agent(spark: SparkSession, data_dir: str, hours: float = 24.0) -> DataFrame:
+    """Rules each agent raised for the first time within ``hours`` before the newest stored alert."""
+    return store.new_rules_by_agent(_alert_store(spark, data_dir), hours)
+
+
 # ---- the alert topic --------------------------------------------------------------------
 
 def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:

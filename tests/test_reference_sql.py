@@ -40,6 +40,7 @@ CASES = {
     "hits by source file": (reports.rule_hits_by_source_file, sql.STORED_HITS_BY_SOURCE_FILE),
     "agent spikes": (reports.alert_spikes_by_agent, sql.STORED_AGENT_SPIKES),
     "stale agents": (reports.stale_agents, sql.STORED_STALE_AGENTS),
+    "new rules by agent": (reports.new_rules_by_agent, sql.STORED_NEW_RULES_BY_AGENT),
     "series latest": (table_jobs.counter_latest, sql.SERIES_LATEST),
     "series resets": (table_jobs.counter_resets, sql.SERIES_RESETS),
     "series rates": (table_jobs.counter_rate, sql.SERIES_RATES),
