@@ -32,8 +32,10 @@ ALERT_COLUMNS = ["agent_id", "ts", "rule", "severity", "src", "line"]
 # ones are matched with an Aho-Corasick automaton (see ``detect_with_rule_table``).
 MAX_COMPILED_RULES = 64
 MAX_COMPILED_NEEDLES = 256
-# Needle text shipped to every executor for the automaton, in characters.
+# Needle text shipped to every executor for the automaton, in characters, and
+# the number of rules and needles shipped with it (the broadcast rule columns).
 MAX_AUTOMATON_CHARS = 64 * 1024 * 1024
+MAX_AUTOMATON_ENTRIES = 4 * 1024 * 1024
 
 
 def _alert_select(hit: Column) -> list[Column]:
@@ -137,10 +139,19 @@ def _detect_many_rules(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
     send_code_by_value(sys.modules[__name__])
     indexed = rules.withColumn("rule_index", (F.row_number().over(Window.orderBy("rule_name")) - 1).cast("int"))
     # The automaton needs every needle on every executor: bound its size first.
-    size = indexed.select(F.sum(F.aggregate("needles", F.lit(0).cast("long"),
-                                            lambda acc, n: acc + F.coalesce(F.length(n), F.lit(0))))).first()[0]
+    bounds = indexed.select(
+        F.sum(F.aggregate("needles", F.lit(0).cast("long"),
+                          lambda acc, n: acc + F.coalesce(F.length(n), F.lit(0)))).alias("chars"),
+        F.sum(F.when(F.col("needles").isNull(), F.lit(0))
+              .otherwise(F.size("needles")).cast("long")).alias("needles"),
+        F.count(F.lit(1)).alias("rules")).first()
+    size = bounds["chars"]
     if size is not None and size > MAX_AUTOMATON_CHARS:
         raise ValueError(f"rule needles hold {size} characters, more than {MAX_AUTOMATON_CHARS}")
+    entries = (bounds["needles"] or 0) + bounds["rules"]
+    if entries > MAX_AUTOMATON_ENTRIES:
+        raise ValueError(f"rule table holds {bounds['rules']} rules and {bounds['needles'] or 0} "
+                         f"needles, more than {MAX_AUTOMATON_ENTRIES} entries together")
     pairs = [(int(r["rule_index"]), r["needle"]) for r in
              indexed.select("rule_index", F.explode("needles").alias("needle"))
              .where(F.col("needle").isNotNull()).collect()]

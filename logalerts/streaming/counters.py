@@ -30,6 +30,7 @@ def start_counters(decoded: DataFrame | None, deliveries: DataFrame | None,
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         every = spark.createDataFrame([(m,) for m in COUNTER_METRICS], "metric string")
+        # The totals hold one row per counter metric, so the broadcast side is bounded.
         snapshot = (every.join(F.broadcast(batch), "metric", "left")
                     .select(F.lit(job).alias("job"), F.lit(instance).alias("instance"), "metric",
                             F.date_trunc("second", F.current_timestamp()).alias("sample_ts"),

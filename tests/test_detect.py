@@ -89,3 +89,16 @@ def test_large_rule_tables_use_the_automaton(spark, lines, monkeypatch):
     automaton = detect.detect_with_rule_table(lines, table).collect()
     assert sorted(compiled) == sorted(automaton)
     assert {r["rule"] for r in automaton} == {"SSH_FAILED_PASSWORD", "SUDO_USED", "WEB_SCAN", "UNICODE"}
+
+
+def test_automaton_refuses_rule_tables_beyond_its_bound(spark, lines, monkeypatch):
+    table = spark.createDataFrame(
+        [(r.name, r.severity, list(r.needles)) for r in BUILTIN_RULES] + [("NULL_NEEDLES", 1, None)],
+        "rule_name string, severity int, needles array<string>")
+    monkeypatch.setattr(detect, "MAX_COMPILED_RULES", 1)
+    entries = len(BUILTIN_RULES) + 1 + sum(len(r.needles) for r in BUILTIN_RULES)
+    monkeypatch.setattr(detect, "MAX_AUTOMATON_ENTRIES", entries)
+    assert detect.detect_with_rule_table(lines, table).count() == detect.detect_alerts(lines).count()
+    monkeypatch.setattr(detect, "MAX_AUTOMATON_ENTRIES", entries - 1)
+    with pytest.raises(ValueError, match="entries"):
+        detect.detect_with_rule_table(lines, table)
