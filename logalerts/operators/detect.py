@@ -137,9 +137,9 @@ def _automaton_for(shipped, token: str):
 def _detect_many_rules(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
     spark = log_lines.sparkSession
     send_code_by_value(sys.modules[__name__])
-    indexed = rules.withColumn("rule_index", (F.row_number().over(Window.orderBy("rule_name")) - 1).cast("int"))
-    # The automaton needs every needle on every executor: bound its size first.
-    bounds = indexed.select(
+    # The automaton needs every needle on every executor: bound its size first,
+    # before the rules are numbered in one ordered pass.
+    bounds = rules.select(
         F.sum(F.aggregate("needles", F.lit(0).cast("long"),
                           lambda acc, n: acc + F.coalesce(F.length(n), F.lit(0)))).alias("chars"),
         F.sum(F.when(F.col("needles").isNull(), F.lit(0))
@@ -152,6 +152,9 @@ def _detect_many_rules(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
     if entries > MAX_AUTOMATON_ENTRIES:
         raise ValueError(f"rule table holds {bounds['rules']} rules and {bounds['needles'] or 0} "
                          f"needles, more than {MAX_AUTOMATON_ENTRIES} entries together")
+    # Numbered twice (needles, rule columns): ties broken on every field so both agree.
+    order = Window.orderBy("rule_name", "severity", F.to_json("needles"))
+    indexed = rules.withColumn("rule_index", (F.row_number().over(order) - 1).cast("int"))
     pairs = [(int(r["rule_index"]), r["needle"]) for r in
              indexed.select("rule_index", F.explode("needles").alias("needle"))
              .where(F.col("needle").isNotNull()).collect()]

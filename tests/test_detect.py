@@ -102,3 +102,14 @@ def test_automaton_refuses_rule_tables_beyond_its_bound(spark, lines, monkeypatc
     monkeypatch.setattr(detect, "MAX_AUTOMATON_ENTRIES", entries - 1)
     with pytest.raises(ValueError, match="entries"):
         detect.detect_with_rule_table(lines, table)
+
+
+def test_automaton_keeps_rules_that_share_a_name_apart(spark, lines, monkeypatch):
+    rows = [("SAME", sev, [needle]) for sev, needle in
+            [(1, "Failed password"), (2, "sudo:"), (3, "Failed password"), (4, "nmap")]]
+    table = spark.createDataFrame(rows, "rule_name string, severity int, needles array<string>")
+    compiled = detect.detect_with_rule_table(lines, table).collect()
+    monkeypatch.setattr(detect, "MAX_COMPILED_RULES", 1)
+    automaton = detect.detect_with_rule_table(lines, table.repartition(3)).collect()
+    assert sorted(compiled) == sorted(automaton)
+    assert {r["severity"] for r in automaton} >= {1, 2, 3}
