@@ -16,14 +16,14 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 _SEC = r"([0-5][0-9])"
 # yyyy-MM-dd, T or space, HH:mm:ss, optional fraction, optional Z or +hh:mm / -hh:mm
 _ISO = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):" + _SEC
-        + r"(?:\.[0-9]+)?(Z|[+-](?:0[0-9]|1[0-8]):[0-5][0-9])?$")
-_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_EPOCH = r"^[0-9]{9,10}$"
-_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})" + _SEC + "$"
-_DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):" + _SEC + "$"
+        + r"(?:\.[0-9]+)?(Z|[+-](?:0[0-9]|1[0-8]):[0-5][0-9])?\z")
+_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_EPOCH = r"^[0-9]{9,10}\z"
+_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})" + _SEC + r"\z"
+_DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):" + _SEC + r"\z"
 _HTTP = (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), ([0-9]{2}) "
          r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{4}) "
-         r"([0-9]{2}):([0-9]{2}):" + _SEC + " GMT$")
+         r"([0-9]{2}):([0-9]{2}):" + _SEC + r" GMT\z")
 # Month abbreviations in calendar order; position / 3 + 1 is the month number.
 _MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 

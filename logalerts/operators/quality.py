@@ -32,8 +32,11 @@ def approx_agent_count(valid: DataFrame) -> DataFrame:
     HyperLogLog++ sketches merge map-side, so a hot agent or rule never
     concentrates rows in one task.
     """
-    return (valid.rollup("rule")
-            .agg(F.approx_count_distinct("agent_id", AGENT_SKETCH_RSD).cast("long").alias("agents")))
+    counted = (valid.rollup("rule")
+               .agg(F.approx_count_distinct("agent_id", AGENT_SKETCH_RSD).cast("long").alias("agents")))
+    # Without accepted lines the rollup has no rows; the all-rules row is then 0.
+    nothing = valid.sparkSession.range(1).select(F.lit(None).cast("string").alias("rule"), F.lit(0).cast("long").alias("agents"))
+    return counted.unionByName(nothing).groupBy("rule").agg(F.max("agents").alias("agents"))
 
 
 def unparsed_time_by_agent(valid: DataFrame) -> DataFrame:

@@ -172,9 +172,10 @@ def recent_range(frame: DataFrame, as_of: datetime | str | Column | None = None,
 
 def dashboard_rates(samples: DataFrame, as_of=None, minutes: int = 15,
                     metrics: tuple[str, ...] = RATE_METRICS) -> DataFrame:
-    """Rates over each series' whole history, then cut to the trailing range."""
-    rates = counter_rate(samples.where(F.col("metric").isin(*metrics)))
-    return recent_range(rates, as_of, minutes, reference=samples)
+    """Rates in the trailing range.  Only its samples and those of the minute before are read."""
+    end = latest_sample_time(samples) if as_of is None else as_of
+    needed = recent_range(samples.where(F.col("metric").isin(*metrics)), end, minutes + 1)
+    return recent_range(counter_rate(needed), end, minutes)
 
 
 def dashboard_latest(samples: DataFrame, metrics: tuple[str, ...] = STAT_METRICS) -> DataFrame:

@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from logalerts.functions.timeparse import parse_event_time
 from logalerts.schemas import ALERT_STRING_FIELDS
 
-_VARIANT_SCHEMA = ", ".join(
-    f"{name} variant" for name in ("agent_id", "ts", "rule", "severity", "src", "line")
-) + ", _corrupt_record string"
+_FIELDS = ", ".join(f"{name}: variant" for name in ("agent_id", "ts", "rule", "severity", "src", "line"))
+# A record is parsed as a field of an object that ends with the record's hash.
+# The parser stops where its object ends, so the hash is only reached, and only
+# right, when the record is exactly one JSON value.
+_VARIANT_SCHEMA = f"record struct<{_FIELDS}>, whole bigint, _corrupt_record string"
 _JSON_OPTIONS = {
     "allowUnquotedControlChars": "true",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "mode": "PERMISSIVE",
 }
@@ -39,12 +43,19 @@ def _type_of(field: Column) -> Column:
     return F.schema_of_variant(field)
 
 
-def _corrupt(value: Column, parsed: Column) -> Column:
+def _parse(value: Column) -> Column:
+    whole = F.concat(F.lit('{"record":'), value, F.lit(',"whole":'), F.xxhash64(value).cast("string"), F.lit("}"))
+    return F.from_json(whole, _VARIANT_SCHEMA, _JSON_OPTIONS)
+
+
+def _corrupt(value: Column, outer: Column) -> Column:
     """Not one JSON object, a string key of another JSON type, or a severity
     that is not an integer within 32 bits."""
     trimmed = F.trim(value, F.lit(_WS))
     whole_object = trimmed.startswith("{") & trimmed.endswith("}")
-    bad = parsed.isNull() | parsed.getField("_corrupt_record").isNotNull() | ~whole_object
+    parsed = outer.getField("record")
+    bad = (parsed.isNull() | outer.getField("_corrupt_record").isNotNull() | ~whole_object
+           | ~outer.getField("whole").eqNullSafe(F.xxhash64(value)))
     for name in ALERT_STRING_FIELDS:
         t = _type_of(parsed.getField(name))
         bad = bad | (t.isNotNull() & ~t.isin("STRING", "VOID"))
@@ -74,10 +85,10 @@ def with_strict_fields(frame: DataFrame, value: str = "value", prefix: str = "")
     however many expressions read their results.
     """
     parsed_name, corrupt_name = f"_{prefix}parsed", f"{prefix}corrupt"
-    parsed = frame.withColumn(parsed_name, F.from_json(F.col(value), _VARIANT_SCHEMA, _JSON_OPTIONS))
+    parsed = frame.withColumn(parsed_name, _parse(F.col(value)))
     checked = parsed.withColumn(corrupt_name, _corrupt(F.col(value), F.col(parsed_name)))
     return checked.select(*frame.columns,
-                          *_field_columns(F.col(parsed_name), F.col(corrupt_name), prefix))
+                          *_field_columns(F.col(parsed_name).getField("record"), F.col(corrupt_name), prefix))
 
 
 def topic_consume(records: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ folders it is given; each returns the job's main result read back.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,14 @@ def agent_detect(log_lines: DataFrame, rules=BUILTIN_RULES) -> DataFrame:
 
 
 def agent_detect_batch(spark: SparkSession, archive_root: str, outbox_root: str) -> DataFrame:
-    """Read archived logs, detect with the built-in rules, write NDJSON per agent folder."""
+    """Read archived logs, detect with the built-in rules, write NDJSON per agent folder.
+
+    Returns the (peer, value) lines of this run, those of a log line in order of the rules.
+    """
     ensure_utc(spark)
-    out = agent_detect(archive.read_log_archive(spark, archive_root))
+    out = materialize(agent_detect(archive.read_log_archive(spark, archive_root)), "agent-alerts")
     landing.write_landing(out, outbox_root, stamped=False)
-    return landing.read_landing(spark, outbox_root, stamped=False).select("peer", "value")
+    return out
 
 
 # ---- server -------------------------------------------------------------------------
@@ -82,11 +86,11 @@ def server_ingest(lines: DataFrame, out: ServerOutputs, load_id: str,
 
 
 def server_ingest_batch(spark: SparkSession, landing_root: str, out_root: str,
-                        load_id: str = "batch", publish: bool = True) -> DataFrame:
+                        load_id: str | None = None, publish: bool = True) -> DataFrame:
     """Server job over landed lines; returns every decoded line with its verdict."""
     ensure_utc(spark)
     lines = landing.read_landing(spark, landing_root)
-    return server_ingest(lines, server_outputs(out_root, publish), load_id)
+    return server_ingest(lines, server_outputs(out_root, publish), load_id or tables.new_load_id())
 
 
 # ---- loader -------------------------------------------------------------------------
@@ -118,24 +122,27 @@ def consume_records(records: DataFrame) -> DataFrame:
 
 
 def topic_load_batch(spark: SparkSession, topic_source: str, out_root: str, fmt: str = "parquet",
-                     load_id: str = "batch", ingest_time=None) -> DataFrame:
+                     load_id: str | None = None, ingest_time=None) -> DataFrame:
     ensure_utc(spark)
     records = read_topic(spark, topic_source, fmt)
     root = out_root.rstrip("/")
-    return load_topic(records, f"{root}/alerts", f"{root}/topic_quarantine", load_id, ingest_time)
+    return load_topic(records, f"{root}/alerts", f"{root}/topic_quarantine", load_id or tables.new_load_id(), ingest_time)
 
 
 # ---- end to end ---------------------------------------------------------------------
 
 def logs_to_table(spark: SparkSession, log_lines: DataFrame, out_root: str,
-                  load_id: str = "batch", ingest_time=None) -> DataFrame:
-    """Raw logs -> detection -> wire lines -> server validation -> topic -> alert table."""
+                  load_id: str | None = None, ingest_time=None) -> DataFrame:
+    """Raw logs -> detection -> wire lines -> server validation -> topic -> alert table.
+
+    Each run has an outbox and a topic folder of its own, so it loads its own alerts only.
+    """
     ensure_utc(spark)
-    root = out_root.rstrip("/")
-    outbox = f"{root}/outbox"
+    root, load_id = out_root.rstrip("/"), load_id or tables.new_load_id()
+    outbox = f"{root}/outbox/{uuid.uuid4().hex}"
     landing.write_landing(agent_detect(log_lines), outbox, stamped=False)
     received = landing.read_landing(spark, outbox, stamped=False)
-    outputs = server_outputs(f"{root}/server")
+    outputs = replace(server_outputs(f"{root}/server"), topic=f"{root}/server/topic/{uuid.uuid4().hex}")
     server_ingest(received, outputs, load_id)
     records = read_topic(spark, outputs.topic, fmt="text")
     return load_topic(records, f"{root}/alerts", f"{root}/topic_quarantine", load_id, ingest_time)

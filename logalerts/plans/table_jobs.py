@@ -95,11 +95,12 @@ def alert_table_append(spark: SparkSession, data_dir: str, ingest_time=None) ->
 
 
 def malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected incoming lines with a reason, appended to a quarantine table and read back."""
+    """Rejected incoming lines with a reason, read back from a quarantine table; accepted ones go to a table beside it."""
     root = new_run_dir(spark, "quarantine")
-    decoded = wire.decode_alerts(read_table(spark, data_dir, "wire_lines"))
-    tables.append_by_load(wire.quarantine(decoded), root, "batch")
-    return tables.read_loads(spark, root, jobs.QUARANTINE_DDL)
+    verdict = jobs.materialize(wire.with_verdict(wire.decode_alerts(read_table(spark, data_dir, "wire_lines"))), "decoded-lines")
+    tables.append_by_load(wire.quarantine(verdict), f"{root}/rejected", "batch")
+    tables.append_by_load(verdict.where(F.col("valid")), f"{root}/accepted", "batch")
+    return tables.read_loads(spark, f"{root}/rejected", jobs.QUARANTINE_DDL)
 
 
 def topic_publish(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:

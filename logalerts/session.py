@@ -40,9 +40,10 @@ def build_session(app_name: str = "logalerts", master: str | None = None,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Make the session interpret and render timestamps in UTC."""
+    """Make the session interpret and render timestamps in UTC, and write them in microseconds."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,6 +54,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all nodes of the cluster share")
         root = tempfile.mkdtemp(prefix="logalerts-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -64,9 +64,18 @@ def posix_path(path: str) -> str:
         path = path[len("file://"):]
     elif path.startswith("file:"):
         path = path[len("file:"):]
+    elif "://" in path:
+        raise ValueError(f"followed files must be on a mounted file system, not at {path}")
     return os.path.abspath(path)
 
 
+def _bytes_before(handle, pos: int) -> str:
+    """Up to HEAD_BYTES bytes that end at ``pos``."""
+    start = max(0, pos - HEAD_BYTES)
+    handle.seek(start)
+    return handle.read(pos - start).hex()
+
+
 def _last_line_end(handle, size: int, floor: int) -> int:
     """Position just after the last LF at or after ``floor``; ``floor`` if none."""
     pos = size
@@ -90,33 +99,39 @@ class GrowingLinesReader(DataSourceStreamReader):
 
     def _files(self):
         for dirpath, dirnames, filenames in os.walk(self.root):
-            dirnames[:] = sorted(d for d in dirnames if not d.startswith((".", "_")))
+            dirnames.sort()
             for name in sorted(filenames):
-                if name.startswith((".", "_")):
-                    continue
                 path = os.path.join(dirpath, name)
                 if _agent_and_source(self.root, path) is not None:
                     yield path
 
     @staticmethod
-    def _same_file(old: dict, new: dict) -> bool:
-        """Same identity, not shorter, same first bytes: safe to continue at old["pos"]."""
-        if old["ino"] != new["ino"] or old["dev"] != new["dev"] or new["size"] < old["pos"]:
+    def _by_identity(files: dict) -> dict:
+        """Entries by device and inode, which a renamed file keeps."""
+        return {(e["dev"], e["ino"]): e for e in files.values()}
+
+    @staticmethod
+    def _continues(old: dict | None, handle, size: int) -> bool:
+        """Not shorter, and the same bytes at the start and before old["pos"]: safe to continue there."""
+        if old is None or size < old["pos"]:
             return False
-        n = min(len(old["head"]), len(new["head"]))
-        return old["head"][:n] == new["head"][:n]
+        return all(_bytes_before(handle, at) == old[name] for name, at in (
+            ("head", min(old["pos"], HEAD_BYTES)), ("tail", old["pos"])))
 
     def _snapshot(self) -> dict:
-        files = {}
+        files, known = {}, self._by_identity(self._planned)
         for path in self._files():
             try:
                 st = os.stat(path)
+                entry = {"ino": st.st_ino, "dev": st.st_dev, "size": st.st_size, "changed": st.st_mtime_ns}
+                prev = known.get((st.st_dev, st.st_ino))
+                if prev is not None and all(prev[k] == v for k, v in entry.items()):
+                    files[path] = prev
+                    continue
                 with open(path, "rb") as handle:
-                    entry = {"ino": st.st_ino, "dev": st.st_dev, "size": st.st_size,
-                             "head": handle.read(HEAD_BYTES).hex()}
-                    prev = self._planned.get(path)
-                    floor = prev["pos"] if prev is not None and self._same_file(prev, entry) else 0
-                    entry["pos"] = _last_line_end(handle, st.st_size, floor)
+                    floor = prev["pos"] if self._continues(prev, handle, st.st_size) else 0
+                    pos = _last_line_end(handle, st.st_size, floor)
+                    entry |= {"pos": pos, "head": _bytes_before(handle, min(pos, HEAD_BYTES)), "tail": _bytes_before(handle, pos)}
             except FileNotFoundError:
                 continue
             files[path] = entry
@@ -132,12 +147,14 @@ class GrowingLinesReader(DataSourceStreamReader):
         return {"files": self._snapshot()}
 
     def partitions(self, start: dict, end: dict):
-        before = start.get("files", {})
+        before = self._by_identity(start.get("files", {}))
         parts = []
         for path, new in sorted(end.get("files", {}).items()):
-            old = before.get(path)
-            lo = old["pos"] if old is not None and self._same_file(old, new) else 0
-            hi = new["pos"]
+            old, hi = before.get((new["dev"], new["ino"])), new["pos"]
+            if old == new:
+                continue
+            with open(path, "rb") as handle:
+                lo = old["pos"] if self._continues(old, handle, new["size"]) else 0
             if hi <= lo:
                 continue
             agent_id, source_file = _agent_and_source(self.root, path)

@@ -11,21 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logalerts.sources.lines import read_line_files, stamp, stamp_time, stamped_text
-
-
-# A peer's lines are spread over at most this many tasks (and files) per write.
-PEER_SPREAD = 16
-
+from logalerts.sources.tables import range_partitions
 
 def write_landing(lines: DataFrame, root: str, stamped: bool = True, mode: str = "append") -> None:
     """Land (peer, [arrived_at,] value) rows as LF-terminated records per peer folder.
 
     Rows are shuffled by peer plus a small hash of the line, so each peer gets
-    a few files per write rather than one per task, and a busy peer is still
-    written by several tasks.
+    a few files per write rather than one per task.  The number of hash values
+    follows the size of the input, so a busy peer is written by as many tasks as it needs.
     """
     record = stamp(F.col("arrived_at"), F.col("value")) if stamped else F.col("value")
-    salt = F.pmod(F.xxhash64(record), F.lit(PEER_SPREAD))
+    salt = F.pmod(F.xxhash64(record), F.lit(range_partitions(lines)))
     (lines.select("peer", record.alias("value"))
      .repartition("peer", salt)
      .write.mode(mode).partitionBy("peer").option("lineSep", "\n").text(root))

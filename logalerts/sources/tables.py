@@ -7,16 +7,24 @@ or a stream batch leaves exactly one copy.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logalerts.schemas import ALERT_TABLE, ALERT_TABLE_COLUMNS
+from logalerts.session import ensure_utc
 
 SORT_KEYS = ["ts", "agent_id", "rule_name"]
 # Aim for output files of about this many input bytes per range partition.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_RANGE_PARTITIONS = 100_000
+
+
+def new_load_id() -> str:
+    """An id that no other load has; ids of later loads sort after it."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def range_partitions(frame: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -34,10 +42,11 @@ def range_partitions(frame: DataFrame, target_bytes: int = TARGET_PARTITION_BYTE
         return fallback
     if size >= int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1))):
         return fallback  # no estimate for this plan
-    return min(MAX_RANGE_PARTITIONS, max(1, -(-size // target_bytes)))
+    return max(1, -(-size // target_bytes))
 
 
 def _overwrite_load(frame: DataFrame, root: str, partitions: list[str]) -> None:
+    ensure_utc(frame.sparkSession)
     (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(root))
 

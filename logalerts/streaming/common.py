@@ -11,6 +11,14 @@ def batch_load_id(batch_id: int, prefix: str = "") -> str:
     return f"{prefix}{batch_id:012d}"
 
 
+def query_prefix(batch: DataFrame) -> str:
+    """The id of the streaming query that a micro-batch belongs to, kept over restarts from its checkpoint."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query:
+        raise RuntimeError("not called for a micro-batch of a streaming query")
+    return f"{query}-"
+
+
 def start(frame_writer, checkpoint: str, trigger: dict | None, default: dict,
           state_partitions: int | None = None, spark: SparkSession | None = None):
     """Start a query; ``state_partitions`` sets how many partitions its state has.

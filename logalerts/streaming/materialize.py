@@ -1,7 +1,7 @@
 """Keep loading new topic records into the alert table.
 
 Each micro-batch is decoded strictly, normalised with the batch's load time
-and appended under ``load_id=stream-<batch>``; unreadable records go to
+and appended under ``load_id=<query>-<batch>``; unreadable records go to
 quarantine.  Offsets (Kafka) or seen files (folders) live in the checkpoint,
 so a restart resumes after the last committed batch and a replayed batch
 overwrites its own load.
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logalerts.plans.jobs import load_topic
 from logalerts.sources.topic import read_topic
-from logalerts.streaming.common import batch_load_id, start
+from logalerts.streaming.common import batch_load_id, query_prefix, start
 
 LOAD_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -25,7 +25,7 @@ def start_materialize(spark: SparkSession, topic_source: str, table_root: str, q
     records = read_topic(spark, topic_source, fmt, options, stream=True)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_topic(batch, table_root, quarantine_root, batch_load_id(batch_id, "stream-"),
+        load_topic(batch, table_root, quarantine_root, batch_load_id(batch_id, query_prefix(batch)),
                    ingest_time=None)
 
     return start(records.writeStream.foreachBatch(load), checkpoint, trigger, LOAD_TRIGGER)

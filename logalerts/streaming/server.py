@@ -20,7 +20,7 @@ from logalerts.operators import counters, summary, wire
 from logalerts.plans.jobs import METRIC_DDL, QUARANTINE_DDL, SUMMARY_DDL, ServerOutputs
 from logalerts.sources import landing, tables
 from logalerts.sources.topic import publish_lines
-from logalerts.streaming.common import batch_load_id, read_latest_load, start
+from logalerts.streaming.common import batch_load_id, query_prefix, read_latest_load, start
 
 SUMMARY_TRIGGER = {"processingTime": "10 seconds"}
 LINE_TRIGGER = {"processingTime": "1 second"}
@@ -52,7 +52,7 @@ def latest_summary(spark: SparkSession, snapshots_root: str) -> DataFrame:
 def start_quarantine(decoded: DataFrame, quarantine_root: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.append_by_load(wire.quarantine(batch), quarantine_root, batch_load_id(batch_id))
+        tables.append_by_load(wire.quarantine(batch), quarantine_root, batch_load_id(batch_id, query_prefix(batch)))
 
     return start(decoded.writeStream.foreachBatch(write), checkpoint, trigger, LINE_TRIGGER)
 
@@ -65,7 +65,7 @@ def start_publish(decoded: DataFrame, target: str | None, checkpoint: str, trigg
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish_lines(wire.valid_alerts(batch).select("value", "arrived_at"), target, fmt, options,
-                      batch_id=batch_load_id(batch_id))
+                      batch_id=batch_load_id(batch_id, query_prefix(batch)))
 
     return start(decoded.writeStream.foreachBatch(write), checkpoint, trigger, LINE_TRIGGER)
 
@@ -98,7 +98,7 @@ def start_server(spark: SparkSession, landing_root: str, out: ServerOutputs, che
     root = checkpoint_root.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load = batch_load_id(batch_id)
+        load = batch_load_id(batch_id, query_prefix(batch))
         verdict = wire.with_verdict(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             tables.append_by_load(wire.quarantine(verdict), out.quarantine, load)
