@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from logalerts.session import stage_table
 
 
+def _summary(edges: DataFrame):
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is named by its smallest node.
 
@@ -17,7 +21,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = stage_table(edges.filter("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    seen = None
+    seen = _summary(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(F.col("a").alias("n")).agg(F.least(F.min("b"), F.first("a")).alias("m"))
@@ -27,7 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
         small = large.join(least, F.col("a") == F.col("n"))
         edges = stage_table(small.select("a", F.col("m").alias("b")).unionByName(
             small.filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _summary(edges)
         if now == seen:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

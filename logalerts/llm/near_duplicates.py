@@ -1,14 +1,13 @@
 """Link documents that share most of their word 5-grams, exactly and without comparing all pairs.
 
-A document's shingles are dealt into buckets by hash, about one or two to a
-bucket, and the hashes in a bucket are XORed: the parity sketch.  A shingle that
-only one of two documents has changes one bucket, so the number of buckets that
-differ is a lower bound of the sets' difference.  Similar documents differ in
-few enough shingles that some filled bucket must be equal, and it is enough to
-look at as many buckets as may differ, and one more.  Buckets that many
-documents share are looked at last, so a passage found everywhere brings
-nothing together.  Documents that meet in a bucket are then compared by all
-their shingles.
+A document's shingles are dealt into buckets by hash, one or two to a bucket,
+and the hashes in a bucket are XORed: the parity sketch.  A shingle that only one
+of two documents has changes one bucket, so the number of buckets that differ is
+a lower bound of the sets' difference, and similar documents must agree in a known
+number of filled buckets.  A document that agrees with others in fewer is similar
+to none; a passage that many documents share is not enough.  The rest are compared
+by all their shingles, first with the document that they agree with most, then with
+any other that they meet and that is in another group so far.
 """
 
 from __future__ import annotations
@@ -29,11 +28,9 @@ SIMILAR_PCT = 75
 #: Shingles from which on they share buckets; below, each has its own.
 MIN_BUCKETED = 64
 #: Text that one group of bucket values comes from.
-GROUP_BYTES = 16 << 20
-#: Common bucket values are sought in one of this many documents ...
-SAMPLE = 32
-#: ... that have a value this often, and so many are remembered at most.  They only set the order of buckets.
-COMMON, MAX_COMMON = 4, 200_000
+GROUP_BYTES = 24 << 20
+#: Bits of the small parity sketch that sorts out pairs before their sets are compared.
+SKETCH_BITS = 1024
 #: Bits of the filter that tells which documents have met others.
 MET_BITS = 26
 
@@ -63,6 +60,17 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def _written(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash: enough to compare two documents with each other."""
+    return (shingles >> _U(32)).astype(np.uint32).tobytes() + (shingles >> _U(24)).astype(np.uint8).tobytes()
+
+
+def _read(written: pa.BinaryScalar) -> np.ndarray:
+    data = np.frombuffer(written.as_buffer(), np.uint8)
+    size = len(data) // 5
+    return data[:4 * size].view(np.uint32).astype(np.uint64) << _U(8) | data[4 * size:]
+
+
 def _level(size: int) -> int:
     """Bits that number the buckets of sets of this size; 0 where each shingle has its own."""
     return size.bit_length() - 1 if size >= MIN_BUCKETED else 0
@@ -70,83 +78,80 @@ def _level(size: int) -> int:
 
 def _parities(shingles: np.ndarray, level: int) -> np.ndarray:
     if not level:
-        return shingles
+        return wordhash.mix(shingles)
     bucket = shingles >> _U(64 - level)
     at = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
     parity = np.bitwise_xor.reduceat(shingles, at)
     return wordhash.mix(parity + (bucket[at] << _U(6)) + _U(level))
 
 
-def bucket_values(shingles: np.ndarray, similar_pct: int, common: np.ndarray | None) -> np.ndarray:
-    """Values of which any two similar sets have one in common.
+def bucket_values(shingles: np.ndarray, similar_pct: int) -> tuple[np.ndarray, int]:
+    """Values of a set's filled buckets, and how many of them any similar set has at least.
 
-    ``common`` has values that many sets have, in falling order of number; they come last.
-    With None, the values of all buckets are returned.
+    Sets of up to twice the size use the same number of buckets; a set whose larger
+    partners use more has values for both.
     """
-    size, found = len(shingles), []
+    size = len(shingles)
     if not size:
-        return shingles
+        return shingles, 1
     largest = size * 100 // similar_pct
-    differ = (100 - similar_pct) * (size + largest) // (100 + similar_pct)
-    levels = {_level(size), _level(largest)}
-    for level in sorted(levels, reverse=True):
-        values = _parities(shingles, level)
-        if level and len(values) <= differ:
-            levels.add(0)
-        found.append(values)
-    if 0 in levels and found[-1] is not shingles:
-        found.append(shingles)
-    if common is None:
-        return np.concatenate(found)
-    chosen = []
-    for values in found:
-        if len(values) > differ + 1:
-            order = values >> _U(1)
-            if len(common[0]):
-                at = np.minimum(np.searchsorted(common[0], values), len(common[0]) - 1)
-                order = np.where(common[0][at] == values, common[1][at], order)
-            values = values[np.argpartition(order, differ)[:differ + 1]]
-        chosen.append(values)
-    return np.concatenate(chosen)
-
-
-def common_values(docs: DataFrame, similar_pct: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket values found in many documents of a sample, sorted, and the place of each in the order of buckets."""
+    found, shared = {}, []
+    for level in {_level(size), _level(largest)}:
+        partner = min(largest, (2 << level) - 1) if level else largest
+        differ = (100 - similar_pct) * (size + partner) // (100 + similar_pct)
+        found[level] = _parities(shingles, level)
+        shared.append(len(found[level]) - differ)
+    if min(shared) < 1:
+        # Too few filled buckets to promise one in common: add the shingles themselves.
+        found[0] = _parities(shingles, 0)
+    return np.concatenate(list(found.values())), max(1, min(shared))
+
+
+def _by_group(groups: int, values: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Bucket values and what belongs to them, packed into one row for each group.
+
+    Groups hold some million values, so 32 bits tell most apart; the few that do
+    not bring documents together that are compared in vain.
+    """
+    group = (values % _U(groups)).astype(np.int64)
+    values = (values >> _U(32)).astype(np.uint32)
+    order = np.argsort(group, kind="stable")
+    group = group[order]
+    at, n = _runs(group)
+    return pa.RecordBatch.from_arrays([pa.array(group[at]), *(
+        pa.array([x[a:b].tobytes() for a, b in zip(at, at + n)], pa.binary()) for x in (c[order] for c in (values, *columns)))],
+        names=["group", "values", "docs", "more"])
+
+
+def _unpacked(table: pa.Table, kind) -> list[np.ndarray]:
+    """Values, documents and the third column of a group, in order of values, without values that occur once."""
+    columns = [np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("values", np.uint32), ("docs", np.int64), ("more", kind))]
+    order = np.argsort(columns[0])
+    _, n = _runs(columns[0][order])
+    order = order[np.repeat(n > 1, n)]
+    return [c[order] for c in columns]
+
+
+def _text_values(groups: int, similar_pct: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [bucket_values(s, similar_pct, None) for s in shingle_sets(batch.column("text"))]
-            values, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["value", "n"])
-
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
-    top = (sample.mapInArrow(run, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
-           .filter(F.col("n") >= COMMON).orderBy(F.col("n").desc(), "value").limit(MAX_COMMON).toArrow())
-    values = top["value"].to_numpy().astype(np.int64).view(np.uint64)
-    # Other values order by their upper 63 bits, so these come after all of them, the most common last.
-    place = _U(2**63) + top["n"].to_numpy().astype(np.uint64)
-    order = np.argsort(values)
-    return values[order], place[order]
-
-
-def _dealt_values(groups: int, similar_pct: int, common):
-    """Bucket values of each batch of documents, packed by the group that they belong to."""
+            if batch.num_rows:
+                found = [bucket_values(s, similar_pct) for s in shingle_sets(batch.column("text"))]
+                n = [len(v) for v, _ in found]
+                yield _by_group(groups, np.concatenate([v for v, _ in found]), np.repeat(batch.column("doc_id").to_numpy(), n),
+                                np.repeat(np.array([s for _, s in found], np.int32), n))
+    return run
+
+
+def _set_values(groups: int, similar_pct: int):
+    """Of each set, as many values as any similar set must share one of, whatever the order, if all take the lowest."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids = batch.column("doc_id").to_numpy()
-            found = [bucket_values(s, similar_pct, common) for s in shingle_sets(batch.column("text"))]
-            if not found:
-                continue
-            values = np.concatenate(found)
-            docs = np.repeat(doc_ids, [len(x) for x in found])
-            group = (values % _U(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            group, values, docs = group[order], values[order], docs[order]
-            at = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else []
-            cuts = [*at, len(group)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(group[at] if len(group) else [], pa.int64()),
-                *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (values, docs))],
-                names=["group", "values", "docs"])
+            if batch.num_rows:
+                found = [np.sort(values)[:len(values) - shared + 1] for values, shared in (
+                    bucket_values(_read(s) << _U(24), similar_pct) for s in batch.column("shingles"))]
+                n = [len(v) for v in found]
+                yield _by_group(groups, np.concatenate(found), *(np.repeat(batch.column(c).to_numpy(), n) for c in ("doc_id", "component")))
     return run
 
 
@@ -156,21 +161,41 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, np.diff(np.append(at, len(values)))
 
 
-def _meetings(table: pa.Table) -> pa.Table:
-    """(value, doc_id, first) of each document that meets another; first is the smallest id there."""
-    values, docs = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("values", np.uint64), ("docs", np.int64)))
-    order = np.lexsort((docs, values))
-    values, docs = values[order], docs[order]
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (docs[1:] != docs[:-1])
-    values, docs = values[new], docs[new]
+def _meeting_counts(table: pa.Table) -> pa.Table:
+    """(doc_id, shared, n): how many of a document's values others have too."""
+    _, docs, shared = _unpacked(table, np.int32)
+    docs, at, n = np.unique(docs, return_index=True, return_counts=True)
+    return pa.table({"doc_id": docs, "shared": shared[at], "n": n})
+
+
+def _first_met(table: pa.Table) -> pa.Table:
+    """(a, b, n): how often b is the smallest document at a value that a has."""
+    values, docs, _ = _unpacked(table, np.int64)
     at, n = _runs(values)
-    keep = np.repeat(n > 1, n)
-    return pa.table({"value": values[keep].view(np.int64), "doc_id": docs[keep], "first": np.repeat(docs[at], n)[keep]})
+    first = np.repeat(np.minimum.reduceat(docs, at), n) if len(at) else docs
+    pairs, n = np.unique(np.stack([docs, first], axis=1)[docs != first], axis=0, return_counts=True)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "n": n})
+
+
+def _across(table: pa.Table) -> pa.Table:
+    """(value, doc_id, component) where documents of different components meet."""
+    values, docs, part = _unpacked(table, np.int64)
+    at, n = _runs(values)
+    if len(at):
+        mixed = np.repeat(np.minimum.reduceat(part, at) < np.maximum.reduceat(part, at), n)
+        values, docs, part = values[mixed], docs[mixed], part[mixed]
+    group = table["group"][0].as_py()
+    return pa.table({"value": values.astype(np.int64) + (group << 32), "doc_id": docs, "component": part})
+
+
+def _sketch(shingles: np.ndarray) -> bytes:
+    """For each of SKETCH_BITS slots, whether an odd number of shingles falls in it."""
+    slots = (shingles % _U(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=SKETCH_BITS) & 1).tobytes()
 
 
 def met_sets(docs: DataFrame, met: DataFrame) -> DataFrame:
-    """(doc_id, shingles) of the documents in ``met``, and of a few others.
+    """(doc_id, size, sketch, shingles) of the documents in ``met``, and of a few others.
 
     The filter has a fixed size.  It lets more documents through the more have
     met, never fewer.
@@ -186,11 +211,13 @@ def met_sets(docs: DataFrame, met: DataFrame) -> DataFrame:
             slots = batch.column("slot").to_numpy()
             batch = batch.filter(pa.array((bits[slots // 64] >> (slots % 64)) & 1 == 1))
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                sets = [s.tobytes() for s in shingle_sets(part.column("text"))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+                sets = list(shingle_sets(part.column("text")))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_sketch, sets), pa.binary()),
+                     pa.array(map(_written, sets), pa.binary())], names=["doc_id", "size", "sketch", "shingles"])
 
     return stage_table(docs.select("doc_id", "text", slot.alias("slot"))
-                       .mapInArrow(run, "doc_id long, shingles binary"), "shingles")
+                       .mapInArrow(run, "doc_id long, size long, sketch binary, shingles binary"), "shingles")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similar_pct: int) -> DataFrame:
@@ -199,7 +226,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similar_pct: int) -> DataFr
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("sa"), batch.column("sb")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                x, y = _read(x), _read(y)
                 small, large = sorted((len(x), len(y)))
                 both = 0
                 if small and 100 * small >= similar_pct * large:
@@ -212,20 +239,31 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similar_pct: int) -> DataFr
     return pairs.join(own[0], "a").join(own[1], "b").select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
 
-def _open_pairs(table: pa.Table) -> pa.Table:
-    """Pairs of documents that meet but belong to different components so far."""
-    value, docs, part = (table[c].to_numpy() for c in ("value", "doc_id", "component"))
-    order = np.lexsort((docs, value))
-    value, docs, part = value[order], docs[order], part[order]
-    out = [np.zeros((0, 2), np.int64)]
-    for a, n in zip(*_runs(value)):
-        own, ids = part[a:a + n], docs[a:a + n]
-        for i in range(n - 1):
-            other = ids[i + 1:][own[i + 1:] != own[i]]
-            if len(other):
-                out.append(np.stack([np.full(len(other), ids[i]), other], axis=1))
-    pairs = np.unique(np.concatenate(out), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+def _open_pairs(similar_pct: int):
+    """Pairs of documents that meet, belong to different components so far, and may be similar by their sketches."""
+    def run(table: pa.Table) -> pa.Table:
+        value, docs, part, size = (table[c].to_numpy() for c in ("value", "doc_id", "component", "size"))
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(value), -1)
+        order = np.lexsort((docs, value))
+        docs, part, size, sketch = docs[order], part[order], size[order], sketch[order]
+        at, n = _runs(value[order])
+        # How many follow each document in its run: step by step, each is held against the next one, the one after and so on.
+        behind = np.repeat(at + n, n) - np.arange(len(docs)) - 1
+        longest_first = np.argsort(-behind, kind="stable")
+        reach = np.searchsorted(-behind[longest_first], -np.arange(1, behind.max(initial=0) + 1), side="right")
+        out = [np.zeros((0, 2), np.int64)]
+        for step, count in enumerate(reach.tolist(), 1):
+            one = longest_first[:count]
+            one = one[part[one] != part[one + step]]
+            small, large = (f(size[one], size[one + step]) for f in (np.minimum, np.maximum))
+            alike = 100 * small >= similar_pct * large
+            one, both = one[alike], (small + large)[alike]
+            differ = np.bitwise_count(sketch[one] ^ sketch[one + step]).sum(axis=1, dtype=np.int64)
+            one = one[(100 + similar_pct) * differ <= (100 - similar_pct) * both]
+            out.append(np.stack([docs[one], docs[one + step]], axis=1))
+        pairs = np.unique(np.concatenate(out), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return run
 
 
 def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT) -> DataFrame:
@@ -238,27 +276,35 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT) -> DataFram
     linked if any of its texts is.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    common = common_values(docs, similar_pct)
     groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
-    meetings = stage_table(
-        docs.mapInArrow(_dealt_values(groups, similar_pct, common), "group long, values binary, docs binary")
-        .groupBy("group").applyInArrow(_meetings, "value long, doc_id long, first long"), "meetings")
-    sets = met_sets(docs, meetings.select("doc_id"))
-    # Most documents are similar to the first one of a bucket, if to any: try that which they meet most.
-    nearest = (meetings.filter("doc_id <> first").groupBy("doc_id", "first").count().groupBy(F.col("doc_id").alias("a"))
-               .agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("b")))
-    links = stage_table(similar_pairs(nearest, sets, similar_pct), "links")
-    found = components(links)
+    packed = "group long, values binary, docs binary, more binary"
+    met = (docs.mapInArrow(_text_values(groups, similar_pct), packed)
+           .groupBy("group").applyInArrow(_meeting_counts, "doc_id long, shared int, n long")
+           .groupBy("doc_id").agg(F.sum("n").alias("n"), F.min("shared").alias("shared")).filter("n >= shared"))
+    sets = met_sets(docs, met)
+    # Most documents are similar to the first one that they meet, if to any: try that which they meet most.
+    nearest = (sets.withColumn("component", F.col("doc_id")).mapInArrow(_set_values(groups, similar_pct), packed)
+               .groupBy("group").applyInArrow(_first_met, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+               .groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
+    links = stage_table(similar_pairs(nearest, sets, similar_pct).distinct(), "links")
     # Whoever meets across components is compared, so no link is lost.
-    labelled = (meetings.join(found, F.col("doc_id") == F.col("node"), "left")
-                .select("value", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = labelled.groupBy(F.col("value").alias("v")).agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    rest = (labelled.join(mixed, F.col("value") == F.col("v")).withColumn("group", F.pmod("value", F.lit(groups * 4)))
-            .groupBy("group").applyInArrow(_open_pairs, "a long, b long").distinct())
+    labelled = (sets.join(_followed(_followed(links)), F.col("doc_id") == F.col("a"), "left")
+                .select("doc_id", F.coalesce("b", "doc_id").alias("component"), "shingles"))
+    rest = (labelled.mapInArrow(_set_values(groups, similar_pct), packed)
+            .groupBy("group").applyInArrow(_across, "value long, doc_id long, component long")
+            .join(sets.select(F.col("doc_id").alias("_doc_id"), "size", "sketch"), F.col("doc_id") == F.col("_doc_id"))
+            .drop("_doc_id").withColumn("group", F.pmod("value", F.lit(groups * 4)))
+            .groupBy("group").applyInArrow(_open_pairs(similar_pct), "a long, b long").distinct())
     return components(links.unionByName(similar_pairs(rest, sets, similar_pct))).select(
         F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
 
 
+def _followed(links: DataFrame) -> DataFrame:
+    """Links (a, b), one for each a, led on to where b's own link points."""
+    further = links.select(F.col("a").alias("_a"), F.col("b").alias("_b"))
+    return links.join(further, F.col("b") == F.col("_a"), "left").select("a", F.coalesce("_b", "b").alias("b"))
+
+
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that with the smallest doc_id."""
     extra = near_duplicates(docs, **options).filter("doc_id <> component_id").select(F.col("doc_id").alias("_doc_id"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a longer text is worked on alone.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 18
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _UPPER = slice(ord("A"), ord("Z") + 1)
