@@ -12,6 +12,7 @@ any other that they meet and that is in another group so far.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from logalerts.llm import wordhash
 from logalerts.llm.components import components
-from logalerts.session import stage_table
+from logalerts.session import new_run_dir, stage_table
 
 WORDS = 5
 SIMILAR_PCT = 75
@@ -29,6 +30,8 @@ SIMILAR_PCT = 75
 MIN_BUCKETED = 64
 #: Text that one group of bucket values comes from.
 GROUP_BYTES = 24 << 20
+#: Lowest values of a document by which its likeliest partner is guessed.
+GUESS_VALUES = 32
 #: Bits of the small parity sketch that sorts out pairs before their sets are compared.
 SKETCH_BITS = 1024
 #: Bits of the filter that tells which documents have met others.
@@ -143,12 +146,12 @@ def _text_values(groups: int, similar_pct: int):
     return run
 
 
-def _set_values(groups: int, similar_pct: int):
-    """Of each set, as many values as any similar set must share one of, whatever the order, if all take the lowest."""
+def _set_values(groups: int, similar_pct: int, most: int | None = None):
+    """The lowest values of each set: so many that similar sets have one of them in common, or ``most``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = [np.sort(values)[:len(values) - shared + 1] for values, shared in (
+                found = [np.sort(values)[:len(values) - shared + 1][:most] for values, shared in (
                     bucket_values(_read(s) << _U(24), similar_pct) for s in batch.column("shingles"))]
                 n = [len(v) for v in found]
                 yield _by_group(groups, np.concatenate(found), *(np.repeat(batch.column(c).to_numpy(), n) for c in ("doc_id", "component")))
@@ -194,7 +197,7 @@ def _sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(slots, minlength=SKETCH_BITS) & 1).tobytes()
 
 
-def met_sets(docs: DataFrame, met: DataFrame) -> DataFrame:
+def met_sets(docs: DataFrame, met: DataFrame, buckets: int) -> DataFrame:
     """(doc_id, size, sketch, shingles) of the documents in ``met``, and of a few others.
 
     The filter has a fixed size.  It lets more documents through the more have
@@ -216,8 +219,12 @@ def met_sets(docs: DataFrame, met: DataFrame) -> DataFrame:
                     [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_sketch, sets), pa.binary()),
                      pa.array(map(_written, sets), pa.binary())], names=["doc_id", "size", "sketch", "shingles"])
 
-    return stage_table(docs.select("doc_id", "text", slot.alias("slot"))
-                       .mapInArrow(run, "doc_id long, size long, sketch binary, shingles binary"), "shingles")
+    # Bucketed by doc_id, the sets are shuffled once and not again for each join.
+    name = f"shingles_{uuid.uuid4().hex}"
+    (docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id long, size long, sketch binary, shingles binary")
+     .repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id")
+     .option("path", new_run_dir(docs.sparkSession, "shingles")).saveAsTable(name))
+    return docs.sparkSession.table(name)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similar_pct: int) -> DataFrame:
@@ -281,9 +288,9 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT) -> DataFram
     met = (docs.mapInArrow(_text_values(groups, similar_pct), packed)
            .groupBy("group").applyInArrow(_meeting_counts, "doc_id long, shared int, n long")
            .groupBy("doc_id").agg(F.sum("n").alias("n"), F.min("shared").alias("shared")).filter("n >= shared"))
-    sets = met_sets(docs, met)
+    sets = met_sets(docs, met, groups)
     # Most documents are similar to the first one that they meet, if to any: try that which they meet most.
-    nearest = (sets.withColumn("component", F.col("doc_id")).mapInArrow(_set_values(groups, similar_pct), packed)
+    nearest = (sets.withColumn("component", F.col("doc_id")).mapInArrow(_set_values(groups, similar_pct, GUESS_VALUES), packed)
                .groupBy("group").applyInArrow(_first_met, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
                .groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
     links = stage_table(similar_pairs(nearest, sets, similar_pct).distinct(), "links")
