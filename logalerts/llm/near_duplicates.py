@@ -29,7 +29,9 @@ SIMILAR_PCT = 75
 #: Shingles from which on they share buckets; below, each has its own.
 MIN_BUCKETED = 64
 #: Text that one group of bucket values comes from.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 12 << 20
+#: Documents whose bucket values are held at once.
+PART_ROWS = 2_500
 #: Lowest values of a document by which its likeliest partner is guessed.
 GUESS_VALUES = 32
 #: Bits of the small parity sketch that sorts out pairs before their sets are compared.
@@ -126,9 +128,14 @@ def _by_group(groups: int, values: np.ndarray, *columns: np.ndarray) -> pa.Recor
         names=["group", "values", "docs", "more"])
 
 
+def _parts(batches: Iterable[pa.RecordBatch], rows: int = PART_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches cut into smaller ones, without empty ones."""
+    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
+
+
 def _unpacked(table: pa.Table, kind) -> list[np.ndarray]:
     """Values, documents and the third column of a group, in order of values, without values that occur once."""
-    columns = [np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("values", np.uint32), ("docs", np.int64), ("more", kind))]
+    columns = [np.frombuffer(b"".join(x.as_buffer() for x in table[c]), t) for c, t in (("values", np.uint32), ("docs", np.int64), ("more", kind))]
     order = np.argsort(columns[0])
     _, n = _runs(columns[0][order])
     order = order[np.repeat(n > 1, n)]
@@ -137,24 +144,22 @@ def _unpacked(table: pa.Table, kind) -> list[np.ndarray]:
 
 def _text_values(groups: int, similar_pct: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = [bucket_values(s, similar_pct) for s in shingle_sets(batch.column("text"))]
-                n = [len(v) for v, _ in found]
-                yield _by_group(groups, np.concatenate([v for v, _ in found]), np.repeat(batch.column("doc_id").to_numpy(), n),
-                                np.repeat(np.array([s for _, s in found], np.int32), n))
+        for batch in _parts(batches):
+            found = [bucket_values(s, similar_pct) for s in shingle_sets(batch.column("text"))]
+            n = [len(v) for v, _ in found]
+            yield _by_group(groups, np.concatenate([v for v, _ in found]), np.repeat(batch.column("doc_id").to_numpy(), n),
+                            np.repeat(np.array([s for _, s in found], np.int32), n))
     return run
 
 
 def _set_values(groups: int, similar_pct: int, most: int | None = None):
     """The lowest values of each set: so many that similar sets have one of them in common, or ``most``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = [np.sort(values)[:len(values) - shared + 1][:most] for values, shared in (
-                    bucket_values(_read(s) << _U(24), similar_pct) for s in batch.column("shingles"))]
-                n = [len(v) for v in found]
-                yield _by_group(groups, np.concatenate(found), *(np.repeat(batch.column(c).to_numpy(), n) for c in ("doc_id", "component")))
+        for batch in _parts(batches):
+            found = [np.sort(values)[:len(values) - shared + 1][:most] for values, shared in (
+                bucket_values(_read(s) << _U(24), similar_pct) for s in batch.column("shingles"))]
+            n = [len(v) for v in found]
+            yield _by_group(groups, np.concatenate(found), *(np.repeat(batch.column(c).to_numpy(), n) for c in ("doc_id", "component")))
     return run
 
 
