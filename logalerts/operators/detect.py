@@ -8,35 +8,18 @@ shuffle and stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-import sys
-import uuid
-
-import pandas as pd
-
 from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from logalerts.functions.matching import rule_matches
 from logalerts.functions.timeparse import format_wire_time
 from logalerts.schemas import BUILTIN_RULES, Rule
-from logalerts.session import send_code_by_value
 
 ALERT_COLUMNS = ["agent_id", "ts", "rule", "severity", "src", "line"]
 
-# Rule tables up to this size are compiled into column expressions; larger
-# ones are matched with an Aho-Corasick automaton (see ``detect_with_rule_table``).
-MAX_COMPILED_RULES = 64
-MAX_COMPILED_NEEDLES = 256
-# Needle text shipped to every executor for the automaton, in characters, and
-# the number of rules and needles shipped with it (the broadcast rule columns).
-MAX_AUTOMATON_CHARS = 64 * 1024 * 1024
-MAX_AUTOMATON_ENTRIES = 4 * 1024 * 1024
-
 
 def _alert_select(hit: Column) -> list[Column]:
     return [
@@ -86,97 +69,17 @@ def builtin_rule(name: str) -> Rule:
     raise KeyError(name)
 
 
-def _rules_from_rows(rows) -> list[Rule]:
-    return [Rule(r["rule_name"], int(r["severity"]), tuple(n for n in (r["needles"] or []) if n is not None))
-            for r in rows]
-
-
 def detect_with_rule_table(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Detect with a rule set given as a table (rule_name, severity, needles).
 
-    A rule table is configuration: it is read with a checked bound.  Up to
-    ``MAX_COMPILED_RULES`` rules and ``MAX_COMPILED_NEEDLES`` needles it is
-    compiled into column expressions (the same plan as the built-in rules).
-    Larger tables are matched with one Aho-Corasick pass per line in Arrow
-    batches, and the matching rule indexes are exploded into alerts.
+    The whole table travels to the lines as one array value, so it must be
+    configuration that fits in memory, not data.  A rule matches when the line
+    contains one of its needles; without needles it never does.  Rules that
+    share a name each raise their own alert.
     """
-    ordered = rules.select("rule_name", "severity", "needles").orderBy("rule_name")
-    head = ordered.limit(MAX_COMPILED_RULES + 1).collect()
-    needle_total = sum(len(r["needles"] or []) for r in head)
-    if len(head) <= MAX_COMPILED_RULES and needle_total <= MAX_COMPILED_NEEDLES:
-        return detect_alerts(log_lines, _rules_from_rows(head))
-    return _detect_many_rules(log_lines, ordered)
-
-
-_AUTOMATA: dict[int, tuple] = {}
-
-
-def _automaton_for(shipped, token: str):
-    """Build the automaton once per executor process and rule set."""
-    cached = _AUTOMATA.get(token)
-    if cached is None:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        everywhere: set[int] = set()
-        by_needle: dict[str, set[int]] = {}
-        for idx, needle in shipped.value:
-            if needle == "":
-                everywhere.add(idx)
-            else:
-                by_needle.setdefault(needle, set()).add(idx)
-        for needle, idxs in by_needle.items():
-            automaton.add_word(needle, tuple(sorted(idxs)))
-        if by_needle:
-            automaton.make_automaton()
-        cached = (automaton if by_needle else None, frozenset(everywhere))
-        _AUTOMATA[token] = cached
-    return cached
-
-
-def _detect_many_rules(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
-    spark = log_lines.sparkSession
-    send_code_by_value(sys.modules[__name__])
-    # The automaton needs every needle on every executor: bound its size first,
-    # before the rules are numbered in one ordered pass.
-    bounds = rules.select(
-        F.sum(F.aggregate("needles", F.lit(0).cast("long"),
-                          lambda acc, n: acc + F.coalesce(F.length(n), F.lit(0)))).alias("chars"),
-        F.sum(F.when(F.col("needles").isNull(), F.lit(0))
-              .otherwise(F.size("needles")).cast("long")).alias("needles"),
-        F.count(F.lit(1)).alias("rules")).first()
-    size = bounds["chars"]
-    if size is not None and size > MAX_AUTOMATON_CHARS:
-        raise ValueError(f"rule needles hold {size} characters, more than {MAX_AUTOMATON_CHARS}")
-    entries = (bounds["needles"] or 0) + bounds["rules"]
-    if entries > MAX_AUTOMATON_ENTRIES:
-        raise ValueError(f"rule table holds {bounds['rules']} rules and {bounds['needles'] or 0} "
-                         f"needles, more than {MAX_AUTOMATON_ENTRIES} entries together")
-    # Numbered twice (needles, rule columns): ties broken on every field so both agree.
-    order = Window.orderBy("rule_name", "severity", F.to_json("needles"))
-    indexed = rules.withColumn("rule_index", (F.row_number().over(order) - 1).cast("int"))
-    pairs = [(int(r["rule_index"]), r["needle"]) for r in
-             indexed.select("rule_index", F.explode("needles").alias("needle"))
-             .where(F.col("needle").isNotNull()).collect()]
-    shipped = spark.sparkContext.broadcast(pairs)
-    token = uuid.uuid4().hex
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def matching_rules(lines: pd.Series) -> pd.Series:
-        automaton, everywhere = _automaton_for(shipped, token)
-
-        def hits(text):
-            found = set(everywhere)
-            if automaton is not None and text:
-                for _, idxs in automaton.iter(text):
-                    found.update(idxs)
-            return sorted(found)
-
-        return lines.map(hits)
-
-    exploded = log_lines.select("agent_id", "observed_at", "source_file", "line",
-                                F.explode(matching_rules("line")).alias("rule_index"))
-    rule_cols = indexed.select("rule_index", F.col("rule_name").alias("rule"),
-                               F.col("severity").cast("int").alias("severity"))
-    joined = exploded.join(F.broadcast(rule_cols), "rule_index")
-    return joined.select(*_alert_select(F.struct("rule", "severity")))
+    rule = F.struct(F.col("rule_name").alias("rule"), F.col("severity").cast("int").alias("severity"), "needles")
+    table = rules.select(F.sort_array(F.collect_list(rule))).scalar()
+    hits = F.filter("rules", lambda r: F.exists(r["needles"], lambda needle: F.col("line").contains(needle)))
+    return (log_lines.select("agent_id", "observed_at", "source_file", "line", table.alias("rules"))
+            .select("agent_id", "observed_at", "source_file", "line", F.explode(hits).alias("hit"))
+            .select(*_alert_select(F.col("hit"))))

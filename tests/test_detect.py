@@ -79,37 +79,30 @@ def test_rule_table_matches_builtin(spark, lines):
     assert sorted(got) == sorted(detect.detect_alerts(lines).collect())
 
 
-def test_large_rule_tables_use_the_automaton(spark, lines, monkeypatch):
-    table = spark.createDataFrame(
-        [(r.name, r.severity, list(r.needles)) for r in BUILTIN_RULES]
-        + [("NO_NEEDLES", 1, []), ("UNICODE", 5, ["✓"])],
-        "rule_name string, severity int, needles array<string>")
-    compiled = detect.detect_with_rule_table(lines, table).collect()
-    monkeypatch.setattr(detect, "MAX_COMPILED_RULES", 1)
-    automaton = detect.detect_with_rule_table(lines, table).collect()
-    assert sorted(compiled) == sorted(automaton)
-    assert {r["rule"] for r in automaton} == {"SSH_FAILED_PASSWORD", "SUDO_USED", "WEB_SCAN", "UNICODE"}
-
-
-def test_automaton_refuses_rule_tables_beyond_its_bound(spark, lines, monkeypatch):
-    table = spark.createDataFrame(
-        [(r.name, r.severity, list(r.needles)) for r in BUILTIN_RULES] + [("NULL_NEEDLES", 1, None)],
-        "rule_name string, severity int, needles array<string>")
-    monkeypatch.setattr(detect, "MAX_COMPILED_RULES", 1)
-    entries = len(BUILTIN_RULES) + 1 + sum(len(r.needles) for r in BUILTIN_RULES)
-    monkeypatch.setattr(detect, "MAX_AUTOMATON_ENTRIES", entries)
-    assert detect.detect_with_rule_table(lines, table).count() == detect.detect_alerts(lines).count()
-    monkeypatch.setattr(detect, "MAX_AUTOMATON_ENTRIES", entries - 1)
-    with pytest.raises(ValueError, match="entries"):
-        detect.detect_with_rule_table(lines, table)
-
-
-def test_automaton_keeps_rules_that_share_a_name_apart(spark, lines, monkeypatch):
+def _detected(spark, lines, rows):
+    table = spark.createDataFrame(rows, "rule_name string, severity int, needles array<string>")
+    return detect.detect_with_rule_table(lines, table.repartition(3)).collect()
+
+
+def test_rules_without_needles_never_match(spark, lines):
+    rows = [(r.name, r.severity, list(r.needles)) for r in BUILTIN_RULES]
+    got = _detected(spark, lines, rows + [("NO_NEEDLES", 1, []), ("NULL_NEEDLES", 1, None), ("NULL_NEEDLE", 1, [None]),
+                                          ("UNICODE", 5, [None, "✓"])])
+    assert sorted(r for r in got if r["rule"] != "UNICODE") == sorted(detect.detect_alerts(lines).collect())
+    assert [r["line"] for r in got if r["rule"] == "UNICODE"] == ["ünïcode sudo ✓"]
+    assert _detected(spark, lines, []) == []
+
+
+def test_a_table_of_many_rules_raises_each_in_order(spark, lines):
+    rows = [(f"RULE_{i:03}", i, ["visudo" if i % 3 == 0 else f"absent {i}", "nor this"]) for i in range(300)]
+    got = _detected(spark, lines, rows)
+    assert [(r["rule"], r["severity"]) for r in got] == [(f"RULE_{i:03}", i) for i in range(0, 300, 3)]
+
+
+def test_rules_that_share_a_name_are_kept_apart(spark, lines):
     rows = [("SAME", sev, [needle]) for sev, needle in
             [(1, "Failed password"), (2, "sudo:"), (3, "Failed password"), (4, "nmap")]]
-    table = spark.createDataFrame(rows, "rule_name string, severity int, needles array<string>")
-    compiled = detect.detect_with_rule_table(lines, table).collect()
-    monkeypatch.setattr(detect, "MAX_COMPILED_RULES", 1)
-    automaton = detect.detect_with_rule_table(lines, table.repartition(3)).collect()
-    assert sorted(compiled) == sorted(automaton)
-    assert {r["severity"] for r in automaton} >= {1, 2, 3}
+    got = _detected(spark, lines, rows)
+    assert sorted((r["severity"], r["line"]) for r in got) == [
+        (1, "Failed password for root"), (1, "sudo: Failed password in ../x"), (2, "sudo: Failed password in ../x"),
+        (3, "Failed password for root"), (3, "sudo: Failed password in ../x")]
