@@ -196,14 +196,28 @@ def _across(table: pa.Table) -> pa.Table:
     return pa.table({"value": values.astype(np.int64) + (group << 32), "doc_id": docs, "component": part})
 
 
-def _sketch(shingles: np.ndarray) -> bytes:
-    """For each of SKETCH_BITS slots, whether an odd number of shingles falls in it."""
-    slots = (shingles % _U(SKETCH_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(slots, minlength=SKETCH_BITS) & 1).tobytes()
+def _sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
+    """For each of ``bits`` slots, whether an odd number of shingles falls in it."""
+    slots = (shingles % _U(bits)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=bits) & 1).tobytes()
+
+
+def _wide_sketch(shingles: np.ndarray) -> bytes:
+    """A sketch that grows with the set, by two to four bits a shingle: a fixed one fills up and tells long texts no longer apart."""
+    return _sketch(shingles, max(64, 2 << len(shingles).bit_length()))
+
+
+def _may_be_similar(x: pa.BinaryScalar, y: pa.BinaryScalar, sizes: int, similar_pct: int) -> bool:
+    """False if the wide sketches of two sets, of so many shingles together, prove that they differ in too many."""
+    x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+    bits = min(len(x), len(y))
+    # The halves of a sketch, XORed, are the sketch of half as many bits.
+    x, y = (np.bitwise_xor.reduce(v.reshape(-1, bits), axis=0) for v in (x, y))
+    return (100 + similar_pct) * int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) <= (100 - similar_pct) * sizes
 
 
 def met_sets(docs: DataFrame, met: DataFrame, buckets: int) -> DataFrame:
-    """(doc_id, size, sketch, shingles) of the documents in ``met``, and of a few others.
+    """(doc_id, size, sketch, wide, shingles) of the documents in ``met``, and of a few others.
 
     The filter has a fixed size.  It lets more documents through the more have
     met, never fewer.
@@ -221,23 +235,30 @@ def met_sets(docs: DataFrame, met: DataFrame, buckets: int) -> DataFrame:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 sets = list(shingle_sets(part.column("text")))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_sketch, sets), pa.binary()),
-                     pa.array(map(_written, sets), pa.binary())], names=["doc_id", "size", "sketch", "shingles"])
+                    [part.column("doc_id"), pa.array(map(len, sets), pa.int64()),
+                     *(pa.array(map(f, sets), pa.binary()) for f in (_sketch, _wide_sketch, _written))],
+                    names=["doc_id", "size", "sketch", "wide", "shingles"])
 
     # Bucketed by doc_id, the sets are shuffled once and not again for each join.
     name = f"shingles_{uuid.uuid4().hex}"
-    (docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id long, size long, sketch binary, shingles binary")
+    (docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id long, size long, sketch binary, wide binary, shingles binary")
      .repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id")
      .option("path", new_run_dir(docs.sparkSession, "shingles")).saveAsTable(name))
     return docs.sparkSession.table(name)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similar_pct: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, compared in full."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose sets are similar: sorted out by their wide sketches, then compared in full."""
+    def by_sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()).tolist()
+            keep = [_may_be_similar(x, y, n, similar_pct) for x, y, n in zip(batch.column("of_a"), batch.column("of_b"), sizes)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    def in_full(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("sa"), batch.column("sb")):
+            for x, y in zip(batch.column("of_a"), batch.column("of_b")):
                 x, y = _read(x), _read(y)
                 small, large = sorted((len(x), len(y)))
                 both = 0
@@ -247,8 +268,11 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similar_pct: int) -> DataFr
                 keep.append(both > 0 and 100 * both >= similar_pct * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    own = [sets.select(F.col("doc_id").alias(i), F.col("shingles").alias(s)) for i, s in (("a", "sa"), ("b", "sb"))]
-    return pairs.join(own[0], "a").join(own[1], "b").select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
+    for column, test in (("wide", by_sketch), ("shingles", in_full)):
+        for end in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("size").alias(f"size_{end}"), F.col(column).alias(f"of_{end}")), end)
+        pairs = pairs.mapInArrow(test, "a long, b long").distinct()
+    return pairs
 
 
 def _open_pairs(similar_pct: int):
@@ -298,7 +322,7 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT) -> DataFram
     nearest = (sets.withColumn("component", F.col("doc_id")).mapInArrow(_set_values(groups, similar_pct, GUESS_VALUES), packed)
                .groupBy("group").applyInArrow(_first_met, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
                .groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
-    links = stage_table(similar_pairs(nearest, sets, similar_pct).distinct(), "links")
+    links = stage_table(similar_pairs(nearest, sets, similar_pct), "links")
     # Whoever meets across components is compared, so no link is lost.
     labelled = (sets.join(_followed(_followed(links)), F.col("doc_id") == F.col("a"), "left")
                 .select("doc_id", F.coalesce("b", "doc_id").alias("component"), "shingles"))
