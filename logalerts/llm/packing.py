@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,8 +36,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 class ByteTokenizer:
     """Token ids of many texts, by a byte-level BPE vocabulary file of the ``tokenizers`` library.
 
-    Each different word of a batch is encoded once; words are told apart by
-    64-bit hashes.
+    Each different word of a block is encoded once, most of them in one call;
+    words are told apart by 64-bit hashes.
     """
 
     def __init__(self, path: str):
@@ -49,7 +50,9 @@ class ByteTokenizer:
         byte_of = {chr(b): b for b in printable} | {
             chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary["model"]["vocab"].items()}
-        self.encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.width = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.width[list(ranks.values())] = list(map(len, ranks))
         self.whole = Tokenizer.from_file(path)
         self.special = [t["content"] for t in vocabulary["added_tokens"]]
 
@@ -58,14 +61,11 @@ class ByteTokenizer:
         for _, data, offsets in wordhash.text_blocks(texts):
             raw = data.tobytes()
             special = any(s.encode() in raw for s in self.special)
-            starts, ends, first = self._words(data, offsets)
+            starts, ends, first, joins = self._words(data, offsets)
             code, known = pd.factorize(wordhash.hash_spans(data, starts, ends))
             example = np.empty(len(known), np.int64)
             example[code] = np.arange(len(code))
-            words = [self.encode(raw[a:b].decode()) for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-            length = np.fromiter(map(len, words), np.int64, len(words))
-            tokens = np.fromiter((t for w in words for t in w), np.uint32, int(length.sum()))
-            at = np.cumsum(length) - length
+            tokens, length, at = self._encode_words(raw, starts[example], ends[example], joins[example])
             own = length[code]
             ends_at = np.concatenate([[0], np.cumsum(own)])
             place = np.arange(ends_at[-1]) + np.repeat(at[code] - ends_at[:-1], own)
@@ -76,12 +76,27 @@ class ByteTokenizer:
                 else:
                     yield ids[ends_at[first[i]]:ends_at[first[i + 1]]]
 
+    def _encode_words(self, raw: bytes, starts: np.ndarray, ends: np.ndarray, joins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and how many each word has and where they begin."""
+        order = np.argsort(~joins, kind="stable")
+        words = [raw[a:b] for a, b in zip(starts[order].tolist(), ends[order].tolist())]
+        n = int(joins.sum())
+        joined = self.words.encode_to_numpy(b"".join(words[:n]).decode(), disallowed_special=())
+        alone = [self.words.encode_ordinary(w.decode()) for w in words[n:]]
+        # No token reaches over a cut, so the bytes that tokens stand for tell the words apart.
+        last = np.searchsorted(np.cumsum(self.width[joined]), np.cumsum((ends - starts)[order[:n]]))
+        lengths = np.concatenate([np.diff(last, prepend=-1), np.fromiter(map(len, alone), np.int64, len(alone))])
+        length, at = np.empty_like(lengths), np.empty_like(lengths)
+        length[order], at[order] = lengths, np.cumsum(lengths) - lengths
+        return np.concatenate([joined, np.fromiter(chain.from_iterable(alone), np.uint32)]), length, at
+
     @staticmethod
-    def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Parts that are tokenized alike alone and in their text: cut before white space that follows none.
 
         What precedes a cut is an ASCII sign or the end of a two-byte letter,
-        which excludes the white space outside ASCII.
+        which excludes the white space outside ASCII.  The last result tells which
+        parts have such a cut at both ends, or could have: they may be joined anew.
         """
         space = wordhash.IS_SPACE[data]
         cut = np.zeros(len(data) + 1, bool)
@@ -92,7 +107,8 @@ class ByteTokenizer:
         cut[1:-1] = space[1:] & solid[:-1]
         cut[offsets] = True
         at = np.flatnonzero(cut)
-        return at[:-1], at[1:], np.searchsorted(at[:-1], offsets)
+        starts, ends = at[:-1], at[1:]
+        return starts, ends, np.searchsorted(starts, offsets), space[starts] & solid[ends - 1]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
