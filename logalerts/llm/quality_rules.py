@@ -26,6 +26,12 @@ def line_hash(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(F.lower(bare)))
 
 
+def line_ends(line: Column) -> Column:
+    """Hashes of a line's first and last three words; a line with a word changed keeps one of them."""
+    bare = F.lower(F.btrim(line, F.lit(SPACES)))
+    return F.array(*(F.hash(F.lit(n), F.substring_index(bare, " ", n)) for n in (3, -3)))
+
+
 def repeated_windows(windows: Column) -> Column:
     """Places of the 3-word windows that are found again in the text.
 
@@ -60,22 +66,45 @@ def text_signals(docs: DataFrame) -> DataFrame:
         (F.size("full") - F.size(F.array_distinct("full"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         F.transform("full", lambda x: F.struct(
-            line_hash(x).alias("h"), F.regexp_count(x, F.lit(WORD)).alias("n"))).alias("lines"))
+            line_hash(x).alias("h"), F.regexp_count(x, F.lit(WORD)).alias("n"), line_ends(x).alias("ends"))).alias("lines"))
+
+
+def sharing_documents(signals: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame:
+    """(doc_id, text_hash, source, lines, copy, shared): documents with lines that many of their source have.
+
+    ``shared`` has the hashes of the lines that more than ``max_docs`` documents of
+    the source have, those with the same lines (the same ``copy``) counted once.
+    """
+    docs = signals.select("doc_id", "text_hash", "source", "lines", F.xxhash64(
+        "source", F.array_sort(F.array_distinct("lines.h"))).alias("copy"))
+    each = docs.select("source", "copy", F.explode(F.array_distinct("lines.h")).alias("h"))
+    many = (each.distinct().groupBy("source", "h").count().filter(F.col("count") > max_docs)
+            .select(F.col("source").alias("_source"), F.col("h").alias("_h")))
+    shared = (each.join(many, F.col("source").eqNullSafe(F.col("_source")) & (F.col("h") == F.col("_h")))
+              .groupBy("copy").agg(F.collect_set("h").alias("shared")))
+    return docs.join(shared, "copy").select(*docs.columns, "shared")
 
 
-def boilerplate(signals: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame:
+def boilerplate(sharing: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame:
     """(source, h) of the lines that more than ``max_docs`` different documents of a source share.
 
-    Copies of one document share all their lines, which makes none of them
-    boilerplate.  So a line's documents are told apart by the smallest hash among
-    their other lines, and must differ for the most part.
+    Copies of one document with a few words changed here and there share most
+    lines too, which makes none of them boilerplate.  So a line that is like a
+    shared one stands for that one, and documents that are then the same count once.
     """
-    hashes = F.array_sort(F.array_distinct(F.col("lines.h")))
-    each = signals.select("source", hashes.alias("all")).select("source", "all", F.explode("all").alias("h"))
-    other = F.when(F.col("h") == F.get("all", F.lit(0)), F.get("all", F.lit(1))).otherwise(F.get("all", F.lit(0)))
-    shared = (each.select("source", "h", other.alias("other")).groupBy("source", "h", "other").count()
-              .groupBy("source", "h").agg(F.sum("count").alias("docs"), F.count("other").alias("different")))
-    return shared.filter((F.col("different") > max_docs) & (2 * F.col("different") >= F.col("docs"))).select("source", "h")
+    docs = sharing.dropDuplicates(["copy"]).select("source", "copy", "lines", "shared")
+    line = docs.select("source", "copy", F.explode("lines").alias("line"), F.array_contains("shared", F.col("line.h")).alias("is_shared"))
+    line = line.select("source", "copy", "is_shared", "line.h", "line.n", F.explode(F.array_distinct("line.ends")).alias("end"))
+    known = line.filter("is_shared").groupBy(F.col("source").alias("_source"), F.col("end").alias("_end"), F.col("n").alias("_n")).agg(F.min("h").alias("like"))
+    alike = (line.filter("NOT is_shared")
+             .join(known, F.col("source").eqNullSafe(F.col("_source")) & (F.col("end") == F.col("_end"))
+                   & (8 * F.abs(F.col("n") - F.col("_n")) <= F.col("n") + F.col("_n")))
+             .groupBy("copy", "h").agg(F.min_by("like", F.struct(F.abs(F.col("n") - F.col("_n")), "like")).alias("like"))
+             .groupBy("copy").agg(F.collect_set("h").alias("changed"), F.collect_set("like").alias("like")))
+    none = F.array().cast("array<bigint>")
+    lines = F.array_union(F.array_except("lines.h", F.coalesce("changed", none)), F.coalesce("like", none))
+    return (docs.join(alike, "copy", "left").select("source", F.xxhash64(F.array_sort(lines)).alias("different"), F.explode("shared").alias("h"))
+            .distinct().groupBy("source", "h").count().filter(F.col("count") > max_docs).select("source", "h"))
 
 
 def judge_documents(docs: DataFrame, max_docs: int = MAX_DOCS, min_kept: float = MIN_KEPT,
@@ -89,10 +118,11 @@ def judge_documents(docs: DataFrame, max_docs: int = MAX_DOCS, min_kept: float =
     Equal rows get equal verdicts; columns other than doc_id, source and text are ignored.
     """
     signals = stage_table(text_signals(docs), "quality-signals")
-    removed = boilerplate(signals, max_docs).select(F.col("source").alias("_source"), F.col("h").alias("_h"))
-    lines = signals.select("doc_id", "text_hash", "source", F.posexplode("lines").alias("at", "line"))
-    lost = (lines.dropDuplicates(["doc_id", "text_hash", "at"])
-            .join(removed, F.col("source").eqNullSafe(F.col("_source")) & (F.col("line.h") == F.col("_h")))
+    sharing = stage_table(sharing_documents(signals, max_docs), "quality-sharing")
+    removed = boilerplate(sharing, max_docs).select(F.col("source").alias("_source"), F.col("h").alias("_h"))
+    lines = sharing.dropDuplicates(["doc_id", "text_hash"]).select("doc_id", "text_hash", "source", F.explode(
+        F.filter("lines", lambda x: F.array_contains("shared", x["h"]))).alias("line"))
+    lost = (lines.join(removed, F.col("source").eqNullSafe(F.col("_source")) & (F.col("line.h") == F.col("_h")))
             .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
             .agg(F.sum("line.n").alias("lost_words"), F.collect_set("_h").alias("boilerplate")))
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words"))

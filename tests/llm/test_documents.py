@@ -89,6 +89,24 @@ def test_boilerplate_rejects_depleted_documents_but_no_copies(spark):
     assert notice not in left[25] and left[45] == copied
 
 
+def test_boilerplate_is_counted_by_different_documents(spark):
+    rng = random.Random(6)
+    menus = {source: [words(rng, 8) for _ in range(n)] for source, n in (("ten", 10), ("twenty", 20))}
+    made = [("\n".join([*menu, words(rng, 8), words(rng, 8)]), source) for source, menu in menus.items() for _ in range(12)]
+    notice = words(rng, 10)
+    pages = [f"{notice}\n{words(rng, 60)}" for _ in range(12)]
+    made += [(page, "copies") for page in pages + 150 * pages[:1]]
+    article = [words(rng, 15) for _ in range(12)]
+    for i in range(200):
+        edited = [line.split() for line in article]
+        edited[rng.randrange(12)][rng.randrange(15)] = f"edited{i}"
+        made.append(("\n".join(map(" ".join, edited)), "edits"))
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(made)], "doc_id long, text string, source string")
+    left = quality_rules.clean_documents(docs).collect()
+    assert Counter(r.source for r in left) == {"copies": 162, "edits": 200}
+    assert all(notice not in r.text for r in left) and all(r.text == made[r.doc_id][0] for r in left if r.source == "edits")
+
+
 def test_near_duplicates(docs, rows):
     def shingles(text):
         own = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
