@@ -342,9 +342,21 @@ def _followed(links: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that with the smallest doc_id."""
-    extra = near_duplicates(docs, **options).filter("doc_id <> component_id").select(F.col("doc_id").alias("_doc_id"))
-    return docs.join(extra, F.col("doc_id") == F.col("_doc_id"), "left_anti")
+    """``docs`` with one row of each group of near duplicates, that with the smallest doc_id.
+
+    Rows that repeat a doc_id or have none are documents of their own.
+    """
+    if docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
+        extra = near_duplicates(docs, **options).filter("doc_id <> component_id").select(F.col("doc_id").alias("_doc_id"))
+        return docs.join(extra, F.col("doc_id") == F.col("_doc_id"), "left_anti")
+    # Written once, the rows keep their numbers.
+    rows = stage_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = stage_table(near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **options)
+                         .withColumnRenamed("doc_id", "_member"), "groups")
+    first = (groups.join(rows.select("_row", "doc_id"), F.col("_member") == F.col("_row")).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_first")))
+    extra = groups.join(first, F.col("_member") == F.col("_first"), "left_anti").select("_member")
+    return rows.join(extra, F.col("_row") == F.col("_member"), "left_anti").select(*docs.columns)
 
 
 def shingle_counts(docs: DataFrame) -> DataFrame:

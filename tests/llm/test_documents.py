@@ -124,6 +124,14 @@ def test_near_duplicates(docs, rows):
     assert near_duplicates.one_of_each(docs.dropDuplicates(["doc_id"])).filter("doc_id is not null").count() == len(set(group.values()))
 
 
+def test_one_of_each_with_repeated_and_missing_ids(spark):
+    rng = random.Random(7)
+    a, b, c = (words(rng, 50) for _ in range(3))
+    made = [(5, a), (5, a), (5, a), (5, b), (None, b), (None, c), (None, c), (3, a), (7, ""), (7, "")]
+    left = near_duplicates.one_of_each(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([(3, a), (5, b), (None, c), (7, ""), (7, "")])
+
+
 def test_source_mix(docs, rows):
     mix = source_mix.mix_sources(docs, block_rows=5).collect()
     assert Counter((r.doc_id, r.size) for r in mix) == Counter((r[0], len(WORD.findall(r[1] or ""))) for r in rows)
