@@ -12,12 +12,13 @@ any other that they meet and that is in another group so far.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logalerts.llm import wordhash
@@ -36,6 +37,8 @@ PART_ROWS = 2_500
 GUESS_VALUES = 32
 #: Bits of the small parity sketch that sorts out pairs before their sets are compared.
 SKETCH_BITS = 1024
+#: Documents with one value that are compared in one task; more are dealt into blocks.
+BLOCK_DOCS = 4_000
 #: Bits of the filter that tells which documents have met others.
 MET_BITS = 26
 
@@ -185,15 +188,43 @@ def _first_met(table: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "n": n})
 
 
-def _across(table: pa.Table) -> pa.Table:
-    """(value, doc_id, component) where documents of different components meet."""
-    values, docs, part = _unpacked(table, np.int64)
-    at, n = _runs(values)
-    if len(at):
-        mixed = np.repeat(np.minimum.reduceat(part, at) < np.maximum.reduceat(part, at), n)
-        values, docs, part = values[mixed], docs[mixed], part[mixed]
-    group = table["group"][0].as_py()
-    return pa.table({"value": values.astype(np.int64) + (group << 32), "doc_id": docs, "component": part})
+def _across(block_docs: int):
+    """(value, doc_id, component, blocks) where documents of different components meet, and how many blocks they make."""
+    def run(table: pa.Table) -> pa.Table:
+        values, docs, part = _unpacked(table, np.int64)
+        at, n = _runs(values)
+        blocks = np.repeat(-(-n // block_docs), n)
+        if len(at):
+            mixed = np.repeat(np.minimum.reduceat(part, at) < np.maximum.reduceat(part, at), n)
+            values, docs, part, blocks = values[mixed], docs[mixed], part[mixed], blocks[mixed]
+        group = table["group"][0].as_py()
+        return pa.table({"value": values.astype(np.int64) + (group << 32), "doc_id": docs, "component": part, "blocks": blocks})
+    return run
+
+
+def in_block_pairs(met: DataFrame, similar_pct: int) -> DataFrame:
+    """``met`` with (pair, side): documents of a frequent value, once for each pair of blocks that they are compared in.
+
+    Blocks are cut within bands of size.  Similar sets are in the same band or
+    in neighbouring ones, so only those blocks are paired.  In a pair, documents
+    of different sides are compared; side 2 is compared with all.  Values of one
+    block have pair 0.
+    """
+    width = math.log(100 / similar_pct) + 1e-6
+    band = F.floor(F.log(F.greatest("size", F.lit(1))) / width)
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+
+    def pair(low: Column, i: Column, high: Column, j: Column, side: Column) -> Column:
+        return F.struct(F.xxhash64("value", low, i, high, j).alias("pair"), side.cast("int").alias("side"))
+
+    others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    pairs = F.concat(
+        F.transform(others, lambda j: pair(band, F.least(own, j), band, F.greatest(own, j),
+                                           F.when(own == j, 2).when(own < j, 0).otherwise(1))),
+        F.transform(others, lambda j: pair(band, own, band + 1, j, F.lit(0))),
+        F.transform(others, lambda j: pair(band - 1, j, band, own, F.lit(1))))
+    alone = F.array(F.struct(F.lit(0).cast("long").alias("pair"), F.lit(2).alias("side")))
+    return met.select("*", F.inline(F.when(F.col("blocks") > 1, pairs).otherwise(alone))).drop("blocks")
 
 
 def _sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
@@ -278,10 +309,10 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similar_pct: int) -> DataFr
 def _open_pairs(similar_pct: int):
     """Pairs of documents that meet, belong to different components so far, and may be similar by their sketches."""
     def run(table: pa.Table) -> pa.Table:
-        value, docs, part, size = (table[c].to_numpy() for c in ("value", "doc_id", "component", "size"))
+        value, docs, part, size, side = (table[c].to_numpy() for c in ("value", "doc_id", "component", "size", "side"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(value), -1)
         order = np.lexsort((docs, value))
-        docs, part, size, sketch = docs[order], part[order], size[order], sketch[order]
+        docs, part, size, side, sketch = docs[order], part[order], size[order], side[order], sketch[order]
         at, n = _runs(value[order])
         # How many follow each document in its run: step by step, each is held against the next one, the one after and so on.
         behind = np.repeat(at + n, n) - np.arange(len(docs)) - 1
@@ -290,7 +321,7 @@ def _open_pairs(similar_pct: int):
         out = [np.zeros((0, 2), np.int64)]
         for step, count in enumerate(reach.tolist(), 1):
             one = longest_first[:count]
-            one = one[part[one] != part[one + step]]
+            one = one[(part[one] != part[one + step]) & ((side[one] != side[one + step]) | (side[one] == 2))]
             small, large = (f(size[one], size[one + step]) for f in (np.minimum, np.maximum))
             alike = 100 * small >= similar_pct * large
             one, both = one[alike], (small + large)[alike]
@@ -302,7 +333,7 @@ def _open_pairs(similar_pct: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT) -> DataFrame:
+def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """(doc_id, component_id) of every document that is linked with another.
 
     Two documents are linked when their sets' intersection is at least
@@ -327,11 +358,12 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT) -> DataFram
     labelled = (sets.join(_followed(_followed(links)), F.col("doc_id") == F.col("a"), "left")
                 .select("doc_id", F.coalesce("b", "doc_id").alias("component"), "shingles"))
     rest = (labelled.mapInArrow(_set_values(groups, similar_pct), packed)
-            .groupBy("group").applyInArrow(_across, "value long, doc_id long, component long")
+            .groupBy("group").applyInArrow(_across(block_docs), "value long, doc_id long, component long, blocks long")
             .join(sets.select(F.col("doc_id").alias("_doc_id"), "size", "sketch"), F.col("doc_id") == F.col("_doc_id"))
-            .drop("_doc_id").withColumn("group", F.pmod("value", F.lit(groups * 4)))
-            .groupBy("group").applyInArrow(_open_pairs(similar_pct), "a long, b long").distinct())
-    return components(links.unionByName(similar_pairs(rest, sets, similar_pct))).select(
+            .drop("_doc_id"))
+    found = (in_block_pairs(rest, similar_pct).withColumn("group", F.pmod("value", F.lit(groups * 4)))
+             .groupBy("group", "pair").applyInArrow(_open_pairs(similar_pct), "a long, b long").distinct())
+    return components(links.unionByName(similar_pairs(found, sets, similar_pct))).select(
         F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
 
 

@@ -119,11 +119,24 @@ def test_near_duplicates(docs, rows):
             for j, b in sets:
                 if a and 100 * len(a & b) >= 75 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
-    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
-    assert {i: got.get(i, i) for i in group} == group
+    for options in ({}, {"block_docs": 2}):
+        got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, **options).collect()}
+        assert {i: got.get(i, i) for i in group} == group
     assert near_duplicates.one_of_each(docs.dropDuplicates(["doc_id"])).filter("doc_id is not null").count() == len(set(group.values()))
 
 
+def test_documents_of_a_frequent_value_are_compared_in_bounded_blocks(spark):
+    size = {i: 50 + i for i in range(400)}
+    met = spark.createDataFrame([(1, i, n, 20) for i, n in size.items()], "value long, doc_id long, size long, blocks long")
+    tasks = {}
+    for r in near_duplicates.in_block_pairs(met, 75).collect():
+        tasks.setdefault(r.pair, []).append((r.doc_id, r.side))
+    assert max(map(len, tasks.values())) <= 60
+    compared = Counter((a, b) for task in tasks.values() for a, x in task for b, y in task if a < b and (x != y or x == 2))
+    assert set(compared.values()) == {1}
+    assert all((a, b) in compared for b in size for a in range(b) if 100 * size[a] >= 75 * size[b])
+
+
 def test_one_of_each_with_repeated_and_missing_ids(spark):
     rng = random.Random(7)
     a, b, c = (words(rng, 50) for _ in range(3))
