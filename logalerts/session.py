@@ -71,12 +71,20 @@ def stage_table(frame, name: str):
 
     Cuts the lineage so several outputs share one computation; unlike an RDD
     checkpoint the plan runs once, and a lost executor costs a re-read of the
-    written files rather than a recomputation.
+    written files rather than a recomputation.  ``drop_staged`` deletes the copy.
     """
     spark = frame.sparkSession
     path = new_run_dir(spark, name)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    staged = spark.read.schema(frame.schema).parquet(path)
+    staged.staged_at = path
+    return staged
+
+
+def drop_staged(frame) -> None:
+    """Delete the copy that ``stage_table`` wrote for ``frame``, once nothing reads it any more."""
+    path = frame.sparkSession._jvm.org.apache.hadoop.fs.Path(frame.staged_at)
+    path.getFileSystem(frame.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def send_code_by_value(module) -> None:
