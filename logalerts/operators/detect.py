@@ -69,17 +69,28 @@ def builtin_rule(name: str) -> Rule:
     raise KeyError(name)
 
 
-def detect_with_rule_table(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Detect with a rule set given as a table (rule_name, severity, needles).
+def rule_table_value(rules: DataFrame) -> Column:
+    """A rule table (rule_name, severity, needles) as one array value, which travels to the lines.
 
-    The whole table travels to the lines as one array value, so it must be
-    configuration that fits in memory, not data.  A rule matches when the line
-    contains one of its needles; without needles it never does.  Rules that
-    share a name each raise their own alert.
+    The table must be configuration that fits in memory, not data.
     """
     rule = F.struct(F.col("rule_name").alias("rule"), F.col("severity").cast("int").alias("severity"), "needles")
-    table = rules.select(F.sort_array(F.collect_list(rule))).scalar()
+    return rules.select(F.sort_array(F.collect_list(rule))).scalar()
+
+
+def with_rule_hits(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Log lines with ``hits``: the rules that each one matches, as an array, empty if none."""
     hits = F.filter("rules", lambda r: F.exists(r["needles"], lambda needle: F.col("line").contains(needle)))
-    return (log_lines.select("agent_id", "observed_at", "source_file", "line", table.alias("rules"))
-            .select("agent_id", "observed_at", "source_file", "line", F.explode(hits).alias("hit"))
+    return log_lines.withColumn("rules", rule_table_value(rules)).withColumn("hits", hits).drop("rules")
+
+
+def detect_with_rule_table(log_lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Detect with a rule set given as a table (rule_name, severity, needles).
+
+    A rule matches when the line contains one of its needles; without needles
+    it never does.  Rules that share a name each raise their own alert.
+    """
+    columns = ["agent_id", "observed_at", "source_file", "line"]
+    return (with_rule_hits(log_lines.select(*columns), rules)
+            .select(*columns, F.explode("hits").alias("hit"))
             .select(*_alert_select(F.col("hit"))))

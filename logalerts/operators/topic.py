@@ -21,15 +21,14 @@ from logalerts.functions.timeparse import parse_event_time
 from logalerts.schemas import ALERT_STRING_FIELDS
 
 _FIELDS = ", ".join(f"{name}: variant" for name in ("agent_id", "ts", "rule", "severity", "src", "line"))
-# A record is parsed as a field of an object that ends with the record's hash.
-# The parser stops where its object ends, so the hash is only reached, and only
-# right, when the record is exactly one JSON value.
-_VARIANT_SCHEMA = f"record struct<{_FIELDS}>, whole bigint, _corrupt_record string"
+# A record is parsed as the first item of an array, and an object with the record's
+# hash as the second.  There are two items, the second with the right hash, only when
+# the record is exactly one JSON value.
+_VARIANT_SCHEMA = f"array<struct<{_FIELDS}>>"
 _JSON_OPTIONS = {
     "allowUnquotedControlChars": "true",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "mode": "PERMISSIVE",
 }
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -44,18 +43,18 @@ def _type_of(field: Column) -> Column:
 
 
 def _parse(value: Column) -> Column:
-    whole = F.concat(F.lit('{"record":'), value, F.lit(',"whole":'), F.xxhash64(value).cast("string"), F.lit("}"))
-    return F.from_json(whole, _VARIANT_SCHEMA, _JSON_OPTIONS)
+    both = F.concat(F.lit("["), value, F.lit(',{"agent_id":'), F.xxhash64(value).cast("string"), F.lit("}]"))
+    return F.from_json(both, _VARIANT_SCHEMA, _JSON_OPTIONS)
 
 
-def _corrupt(value: Column, outer: Column) -> Column:
+def _corrupt(value: Column, items: Column) -> Column:
     """Not one JSON object, a string key of another JSON type, or a severity
     that is not an integer within 32 bits."""
     trimmed = F.trim(value, F.lit(_WS))
     whole_object = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = outer.getField("record")
-    bad = (parsed.isNull() | outer.getField("_corrupt_record").isNotNull() | ~whole_object
-           | ~outer.getField("whole").eqNullSafe(F.xxhash64(value)))
+    parsed = F.get(items, F.lit(0))
+    end = F.try_variant_get(F.get(items, F.lit(1)).getField("agent_id"), "$", "bigint")
+    bad = parsed.isNull() | ~whole_object | (F.size(items) != 2) | ~end.eqNullSafe(F.xxhash64(value))
     for name in ALERT_STRING_FIELDS:
         t = _type_of(parsed.getField(name))
         bad = bad | (t.isNotNull() & ~t.isin("STRING", "VOID"))
@@ -88,7 +87,7 @@ def with_strict_fields(frame: DataFrame, value: str = "value", prefix: str = "")
     parsed = frame.withColumn(parsed_name, _parse(F.col(value)))
     checked = parsed.withColumn(corrupt_name, _corrupt(F.col(value), F.col(parsed_name)))
     return checked.select(*frame.columns,
-                          *_field_columns(F.col(parsed_name).getField("record"), F.col(corrupt_name), prefix))
+                          *_field_columns(F.get(F.col(parsed_name), F.lit(0)), F.col(corrupt_name), prefix))
 
 
 def topic_consume(records: DataFrame) -> DataFrame:
@@ -97,19 +96,23 @@ def topic_consume(records: DataFrame) -> DataFrame:
         "partition", "offset", *CONSUMED_COLUMNS)
 
 
-def normalize_alerts(consumed: DataFrame, ingest_time: Column | None = None) -> DataFrame:
-    """Alert-table rows from consumed alerts: table names, load time, parsed event time.
-
-    ``ingest_time`` defaults to the query's current time truncated to the
-    second.  No validity check is repeated: an empty agent_id is stored.
-    """
-    load_time = ingest_time if ingest_time is not None else F.current_timestamp()
-    return consumed.select(
+def alert_row(load_time: Column) -> list[Column]:
+    """The alert table's columns from a decoded alert: load time in whole seconds, parsed event time."""
+    return [
         F.date_trunc("second", load_time).alias("ingest_time"),
         parse_event_time(F.col("ts")).alias("ts"),
-        "agent_id",
+        F.col("agent_id"),
         F.col("rule").alias("rule_name"),
         F.col("severity").cast("int").alias("severity"),
         F.col("src").alias("source_file"),
         F.col("line").alias("original_log_line"),
-    )
+    ]
+
+
+def normalize_alerts(consumed: DataFrame, ingest_time: Column | None = None) -> DataFrame:
+    """Alert-table rows from consumed alerts: table names, load time, parsed event time.
+
+    ``ingest_time`` defaults to the query's current time truncated to the
+    second.  No validity check is repeated: an empty agent_id is stored.
+    """
+    return consumed.select(*alert_row(ingest_time if ingest_time is not None else F.current_timestamp()))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logalerts.operators import counters, series, topic, wire
-from logalerts.plans import jobs
+from logalerts.operators import counters, series, store, topic, wire
+from logalerts.plans import jobs, maintenance
 from logalerts.plans.tables import read_table
 from logalerts.session import new_run_dir
 from logalerts.sources import tables
@@ -79,6 +79,41 @@ def topic_load_batch(spark: SparkSession, data_dir: str, ingest_time=None) -> Da
                                  new_run_dir(spark, "topic-load"), ingest_time=ingest_time)
 
 
+def load_and_rank_rules(spark: SparkSession, data_dir: str, t_from=None, t_to=None) -> DataFrame:
+    """Load the alert topic into a new alert table and ask that table which rules fire most.
+
+    ``t_from`` and ``t_to``, UTC times, limit the alerts to t_from <= ts < t_to;
+    only the days in between are read.
+    """
+    root = new_run_dir(spark, "load-and-rank")
+    jobs.topic_load_batch(spark, f"{data_dir.rstrip('/')}/alert_topic.parquet", root)
+    confirm_load(spark, root)
+    return store.rules_by_frequency(tables.read_alerts(spark, root, t_from=t_from, t_to=t_to))
+
+
+def confirm_load(spark: SparkSession, root: str) -> None:
+    """Raise an error unless the table holds as many rows of all loads as these recorded."""
+    recorded = jobs.loaded_offsets(spark, root).agg(F.coalesce(F.sum("loaded"), F.lit(0))).first()[0]
+    stored = store.stored_alert_count(tables.read_alerts(spark, root)).first()[0]
+    if stored != recorded:
+        raise RuntimeError(f"{recorded} alerts were loaded into {root}, which holds {stored}")
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str, ingest_time=None) -> DataFrame:
+    """Load the alert topic, then recover the alerts among the records that could not be read."""
+    root = new_run_dir(spark, "quarantine-recovery")
+    jobs.topic_load_batch(spark, f"{data_dir.rstrip('/')}/alert_topic.parquet", root)
+    return jobs.recover_quarantined(spark, root, ingest_time)
+
+
+def alert_table_expire(spark: SparkSession, data_dir: str, keep_days: float = 3, as_of=None) -> DataFrame:
+    """Write the stored alerts to an alert table and remove those loaded more than ``keep_days`` before ``as_of``."""
+    root = new_run_dir(spark, "alert-expire")
+    tables.append_alerts(read_table(spark, data_dir, "alert_store"), root, "stored")
+    maintenance.expire_alerts(spark, root, keep_days, as_of)
+    return tables.read_alerts(spark, root)
+
+
 def alert_table_append(spark: SparkSession, data_dir: str, ingest_time=None) -> DataFrame:
     """Normalize the topic's records and append them to a sorted alert table.
 
@@ -98,9 +133,8 @@ def malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected incoming lines with a reason, read back from a quarantine table; accepted ones go to a table beside it."""
     root = new_run_dir(spark, "quarantine")
     verdict = jobs.materialize(wire.with_verdict(wire.decode_alerts(read_table(spark, data_dir, "wire_lines"))), "decoded-lines")
-    tables.append_by_load(wire.quarantine(verdict), f"{root}/rejected", "batch")
-    tables.append_by_load(verdict.where(F.col("valid")), f"{root}/accepted", "batch")
-    return tables.read_loads(spark, f"{root}/rejected", jobs.QUARANTINE_DDL)
+    tables.save(root, "batch", {"rejected": wire.quarantine(verdict), "accepted": verdict.where(F.col("valid"))})
+    return tables.read_table(spark, root, "rejected", jobs.QUARANTINE_DDL)
 
 
 def topic_publish(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:

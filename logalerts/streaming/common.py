@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def batch_load_id(batch_id: int, prefix: str = "") -> str:
@@ -37,10 +36,3 @@ def start(frame_writer, checkpoint: str, trigger: dict | None, default: dict,
         return writer.start()
     finally:
         spark.conf.set(key, before)
-
-
-def read_latest_load(spark: SparkSession, root: str, ddl: str) -> DataFrame:
-    """Rows of the newest load (the last snapshot written)."""
-    frame = spark.read.schema(f"{ddl}, load_id string").option("basePath", root).parquet(root)
-    newest = frame.select(F.max("load_id")).scalar()
-    return frame.where(F.col("load_id") == newest).drop("load_id")

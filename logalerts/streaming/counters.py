@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logalerts.operators import counters
 from logalerts.schemas import COUNTER_METRICS
 from logalerts.sources import tables
-from logalerts.streaming.common import batch_load_id, read_latest_load, start
+from logalerts.streaming.common import batch_load_id, query_prefix, start
 
 SAMPLE_TRIGGER = {"processingTime": "5 seconds"}
 SAMPLE_DDL = "job string, instance string, metric string, sample_ts timestamp, value bigint"
@@ -35,11 +35,14 @@ def start_counters(decoded: DataFrame | None, deliveries: DataFrame | None,
                     .select(F.lit(job).alias("job"), F.lit(instance).alias("instance"), "metric",
                             F.date_trunc("second", F.current_timestamp()).alias("sample_ts"),
                             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("value")))
-        tables.append_by_load(snapshot, samples_root, batch_load_id(batch_id))
+        tables.append_by_load(snapshot, samples_root, batch_load_id(batch_id, query_prefix(batch)))
 
     return start(totals.writeStream.outputMode("complete").foreachBatch(write_snapshot),
                  checkpoint, trigger, SAMPLE_TRIGGER, state_partitions, spark)
 
 
 def latest_counters(spark: SparkSession, samples_root: str) -> DataFrame:
-    return read_latest_load(spark, samples_root, SAMPLE_DDL).select("job", "instance", "metric", "value")
+    """The last sample of every series; several instances may write to one table."""
+    samples = tables.read_loads(spark, samples_root, f"{SAMPLE_DDL}, load_id string")
+    return samples.groupBy("job", "instance", "metric").agg(
+        F.max_by("value", F.struct("sample_ts", "load_id")).alias("value"))

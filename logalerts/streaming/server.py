@@ -3,7 +3,7 @@
 ``start_server`` runs two queries on the same landed lines: one processes
 each micro-batch once (quarantine, forward, counter increments) from a
 single persisted read; the other keeps the alert summary as checkpointed
-state and writes a fresh snapshot every 10 seconds.  Counts are cumulative
+state and replaces its snapshot every 10 seconds.  Counts are cumulative
 since the stream first started and ignore event time, so late lines count.
 """
 
@@ -20,7 +20,7 @@ from logalerts.operators import counters, summary, wire
 from logalerts.plans.jobs import METRIC_DDL, QUARANTINE_DDL, SUMMARY_DDL, ServerOutputs
 from logalerts.sources import landing, tables
 from logalerts.sources.topic import publish_lines
-from logalerts.streaming.common import batch_load_id, query_prefix, read_latest_load, start
+from logalerts.streaming.common import batch_load_id, query_prefix, start
 
 SUMMARY_TRIGGER = {"processingTime": "10 seconds"}
 LINE_TRIGGER = {"processingTime": "1 second"}
@@ -38,7 +38,7 @@ def start_summary(decoded: DataFrame, snapshots_root: str, checkpoint: str,
     combos = summary.combination_counts(wire.valid_alerts(decoded))
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        tables.append_by_load(summary.summary_from_counts(batch), snapshots_root, batch_load_id(batch_id))
+        tables.replace_snapshot(summary.summary_from_counts(batch), snapshots_root, batch_load_id(batch_id))
 
     return start(combos.writeStream.outputMode("complete").foreachBatch(write_snapshot),
                  checkpoint, trigger, SUMMARY_TRIGGER, state_partitions, decoded.sparkSession)
@@ -46,7 +46,7 @@ def start_summary(decoded: DataFrame, snapshots_root: str, checkpoint: str,
 
 def latest_summary(spark: SparkSession, snapshots_root: str) -> DataFrame:
     """The newest summary snapshot, in reporting order."""
-    return summary.order_summary(read_latest_load(spark, snapshots_root, SUMMARY_DDL))
+    return summary.order_summary(tables.read_loads(spark, snapshots_root, SUMMARY_DDL))
 
 
 def start_quarantine(decoded: DataFrame, quarantine_root: str, checkpoint: str,

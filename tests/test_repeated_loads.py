@@ -29,18 +29,19 @@ def test_two_loads_and_a_repeated_one(spark, scratch):
         jobs.topic_load_batch(spark, path, f"{scratch}/out")
     for _ in range(2):
         jobs.topic_load_batch(spark, a, f"{scratch}/out", load_id="again")
-    assert sorted(r.agent_id for r in read_alerts(spark, f"{scratch}/out/alerts").collect()) == ["a", "a", "b"]
+    assert sorted(r.agent_id for r in read_alerts(spark, f"{scratch}/out").collect()) == ["a", "a", "b"]
 
 
 def test_two_streams_into_one_table(spark, scratch):
     for x in "ab":
-        start_materialize(spark, write_topic(spark, f"{scratch}/{x}", x), f"{scratch}/alerts", f"{scratch}/bad",
+        start_materialize(spark, write_topic(spark, f"{scratch}/{x}", x), f"{scratch}/store",
                           f"{scratch}/checkpoint-{x}", trigger={"availableNow": True}).awaitTermination()
-    assert sorted(r.agent_id for r in read_alerts(spark, f"{scratch}/alerts").collect()) == ["a", "b"]
+    assert sorted(r.agent_id for r in read_alerts(spark, f"{scratch}/store").collect()) == ["a", "b"]
 
 
 @pytest.mark.parametrize("value", [
     '{"agent_id":"a"}{"agent_id":"b"}', '{"agent_id":"a"} junk }', "{'agent_id':'a'}", '{"agent_id":"a","x":NaN}',
+    '{"agent_id":"a"},"x":{"y":1}', '{"agent_id":"a"}, "record":{"agent_id":"b"}', '{"agent_id":"a"},{"agent_id":1}', "{},{}",
     '{"agent_id":"a"}] }', '{"agent_id":"a"},"whole":1}', '{"agent_id":"a"}} {}', '[{"agent_id":"a"}]', "{"])
 def test_only_one_whole_object_is_read(spark, value):
     row = topic.with_strict_fields(spark.createDataFrame([(value,), (' {"agent_id":"a"}\r',)], "value string")).collect()

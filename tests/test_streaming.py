@@ -85,15 +85,16 @@ def test_materialize_replayed_batch_leaves_one_copy(spark, scratch):
     good = '{"agent_id":"a","ts":"2026-03-01T12:00:00Z","rule":"R","severity":3,"src":"s","line":"l"}'
     spark.createDataFrame([(0, 1, T0, good), (0, 2, T0, good), (1, 1, T0, "{broken")],
                           "partition int, offset bigint, timestamp timestamp, value string").write.parquet(topic_dir)
-    args = (spark, topic_dir, os.path.join(scratch, "alerts"), os.path.join(scratch, "quarantine"),
-            os.path.join(scratch, "chk"))
+    store = os.path.join(scratch, "store")
+    args = (spark, topic_dir, store, os.path.join(scratch, "chk"))
     materialize.start_materialize(*args, trigger=ONCE).awaitTermination()
     materialize.start_materialize(*args, trigger=ONCE).awaitTermination()
-    stored = tables.read_alerts(spark, os.path.join(scratch, "alerts"))
+    stored = tables.read_alerts(spark, store)
     assert stored.count() == 2
     assert stored.where(F.col("ts") == F.lit(T0)).count() == 2
-    # Replaying the same load under the same load id keeps one copy.
+    # Replaying the stream's load under its id keeps one copy.
+    load_id, = {w.load for w in tables.live_writes(spark, store)[1]}
     consumed = jobs.consume_records(spark.read.parquet(topic_dir))
     normalized = topic.normalize_alerts(consumed.where(~F.col("corrupt")))
-    tables.append_alerts(normalized, os.path.join(scratch, "alerts"), "stream-000000000000")
-    assert tables.read_alerts(spark, os.path.join(scratch, "alerts")).count() == 2
+    tables.append_alerts(normalized, store, load_id)
+    assert tables.read_alerts(spark, store).count() == 2
