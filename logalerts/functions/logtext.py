@@ -11,41 +11,24 @@ FAILED_LOGIN = ("Failed password for ",)
 PASSWORD_LOGIN = ("Accepted password for ",)
 ANY_LOGIN = (*PASSWORD_LOGIN, "Accepted publickey for ")
 
+# After the first of the phrases: the user, and the source, which follows the last " from ".
+_LOGIN = r"(?s)(?:%s)(?:invalid user )?(.*) from ([^ \t\r]*)"
+SUDO_COMMAND = r"(?s)sudo:(.*?) : .*?COMMAND=(.*)"
 _BYTE = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"^{_BYTE}(?:\.{_BYTE}){{3}}\z"
 # Words are looked at from their start only, so that long lines take no longer than they must.
 _WORD_WITH_DIGIT = r"(?<![^ \t])[^ \t0-9]*+[0-9][^ \t]*+"
 
 
-def after_phrase(line: Column, phrases: tuple[str, ...]) -> Column:
-    """The text after the first of the phrases in the line; NULL if there is none."""
-    found = [F.instr(line, p) for p in phrases]
-    ends = [F.when(at > 0, F.struct(at.alias("at"), (at + len(p)).alias("end"))) for at, p in zip(found, phrases)]
-    first = F.array_min(F.array(*ends))["end"]
-    return F.when(first.isNotNull(), F.substr(line, first))
+def login(line: Column, phrases: tuple[str, ...]) -> tuple[Column, Column]:
+    """Source and user of a login, or an attempt, that the line reports; the source is empty if it names none."""
+    pattern = _LOGIN % "|".join(phrases)
+    return F.regexp_extract(line, pattern, 2), F.regexp_extract(line, pattern, 1)
 
 
-def login(line: Column, phrases: tuple[str, ...]) -> Column:
-    """Who the line says logged in, or tried to: (source, user); NULL unless it names a source.
-
-    The source follows the last `` from ``; what stands before it is the user.
-    """
-    rest = after_phrase(line, phrases)
-    tail = F.substring_index(rest, " from ", -1)
-    user = F.substr(rest, F.lit(1), F.length(rest) - F.length(tail) - len(" from "))
-    source = F.regexp_extract(tail, r"^[^ \t\r]*", 0)
-    return F.when(rest.contains(" from ") & (source != ""), F.struct(
-        source.alias("source"), F.regexp_replace(user, "^invalid user ", "").alias("user")))
-
-
-def sudo_command(line: Column) -> Column:
-    """(user, command) of a line in which sudo reports a command; NULL for others."""
-    rest = after_phrase(line, ("sudo:",))
-    tail = after_phrase(rest, (" : ",))
-    command = after_phrase(tail, ("COMMAND=",))
-    user = F.substr(rest, F.lit(1), F.length(rest) - F.length(tail) - len(" : "))
-    return F.when(command.isNotNull(), F.struct(
-        F.trim(user).alias("user"), F.regexp_replace(command, r"\r\z", "").alias("command")))
+def sudo_command(line: Column) -> tuple[Column, Column]:
+    """User and command of a line in which sudo reports a command."""
+    return F.trim(F.regexp_extract(line, SUDO_COMMAND, 1)), F.regexp_replace(F.regexp_extract(line, SUDO_COMMAND, 2), r"\r\z", "")
 
 
 def ipv4_addresses(line: Column) -> Column:

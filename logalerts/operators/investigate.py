@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from logalerts.functions import logtext
+from logalerts.functions.matching import contains_any
 from logalerts.operators.detect import rule_table_value, with_rule_hits
 from logalerts.operators.spans import block_of
 
 
 def _logins(log_lines: DataFrame, phrases: tuple[str, ...]) -> DataFrame:
     """(agent_id, observed_at, source, user) of the lines that report a login, or an attempt."""
-    return (log_lines.select("agent_id", "observed_at", logtext.login(F.col("line"), phrases).alias("who"))
-            .where("who IS NOT NULL").select("agent_id", "observed_at", "who.source", "who.user"))
+    source, user = logtext.login(F.col("line"), phrases)
+    return (log_lines.where(contains_any(F.col("line"), phrases))
+            .select("agent_id", "observed_at", source.alias("source"), user.alias("user")).where("source <> ''"))
 
 
 def ssh_attack_sources(log_lines: DataFrame) -> DataFrame:
@@ -53,8 +55,9 @@ def suspicious_logins(log_lines: DataFrame, span_seconds: float = 86_400) -> Dat
     found = (dealt(logins, 0).unionByName(dealt(failed, 0, 1), allowMissingColumns=True).withColumn("t", t)
              .withColumn("failures", F.sum("failed").over(before))
              .where("copies IS NOT NULL AND failures > 0").drop("failed"))
-    run = (log_lines.select("agent_id", "observed_at", logtext.sudo_command(F.col("line")).alias("ran")).where("ran IS NOT NULL")
-           .select("agent_id", "observed_at", "ran.user", "ran.command").distinct())
+    user, command = logtext.sudo_command(F.col("line"))
+    run = (log_lines.where(F.col("line").rlike(logtext.SUDO_COMMAND))
+           .select("agent_id", "observed_at", user.alias("user"), command.alias("command")).distinct())
     later = dealt(run, 0, -1).select(*account, "block", F.col("command"), t.alias("at"))
     login = [*account, "source", "observed_at"]
     commands = (found.join(later, [*account, "block"]).where((F.col("at") > F.col("t")) & (F.col("at") <= F.col("t") + span))

@@ -12,6 +12,8 @@ all nodes mount, and emits each complete line once:
   executors read the ranges, a task taking up to ``chunk_bytes`` (large
   appends are cut into several tasks, small ones share one);
 * a half-written line waits until its newline arrives;
+* lines are read from the file that they were planned for, also when it was
+  renamed meanwhile, and a file missing from a few listings goes on where it was;
 * a file that shrank, was replaced (new inode) or whose first bytes changed
   is read again from byte 0;
 * ``start="latest"`` skips what the files hold when the stream first starts,
@@ -23,6 +25,7 @@ the last committed batch ended and a replayed batch reads the same bytes.
 
 from __future__ import annotations
 
+import itertools
 import os
 from dataclasses import dataclass
 
@@ -32,6 +35,8 @@ SCHEMA = "agent_id string, source_file string, line string, byte_offset bigint"
 HEAD_BYTES = 64
 DEFAULT_CHUNK = 64 * 1024 * 1024
 _SCAN_BLOCK = 64 * 1024
+# Listings that a file may be missing from before it is forgotten.
+MISSING_LISTINGS = 600
 
 
 @dataclass
@@ -42,6 +47,7 @@ class ByteRange:
     start: int
     end: int
     first: bool
+    inode: int
 
 
 @dataclass
@@ -76,6 +82,24 @@ def _bytes_before(handle, pos: int) -> str:
     return handle.read(pos - start).hex()
 
 
+def _open_file(path: str, inode: int, root: str):
+    """Open the file with this inode, which lay at ``path`` when it was listed."""
+    folder = os.path.dirname(path)
+    beside = (os.path.join(folder, name) for name in sorted(os.listdir(folder))) if os.path.isdir(folder) else ()
+    everywhere = (os.path.join(top, name) for top, _, names in os.walk(root) for name in names)
+    for found in itertools.chain([path], beside, everywhere):
+        try:
+            if os.stat(found).st_ino != inode:
+                continue
+            handle = open(found, "rb")
+        except (FileNotFoundError, IsADirectoryError):
+            continue
+        if os.fstat(handle.fileno()).st_ino == inode:
+            return handle
+        handle.close()
+    raise FileNotFoundError(f"{path} was deleted before its last lines were read")
+
+
 def _last_line_end(handle, size: int, floor: int) -> int:
     """Position just after the last LF at or after ``floor``; ``floor`` if none."""
     pos = size
@@ -126,7 +150,7 @@ class GrowingLinesReader(DataSourceStreamReader):
                 entry = {"ino": st.st_ino, "dev": st.st_dev, "size": st.st_size, "changed": st.st_mtime_ns}
                 prev = known.get((st.st_dev, st.st_ino))
                 if prev is not None and all(prev[k] == v for k, v in entry.items()):
-                    files[path] = prev
+                    files[path] = {k: v for k, v in prev.items() if k != "missing"}
                     continue
                 with open(path, "rb") as handle:
                     floor = prev["pos"] if self._continues(prev, handle, st.st_size) else 0
@@ -135,6 +159,11 @@ class GrowingLinesReader(DataSourceStreamReader):
             except FileNotFoundError:
                 continue
             files[path] = entry
+        here = self._by_identity(files)
+        for path, entry in self._planned.items():
+            missing = entry.get("missing", 0) + 1
+            if (entry["dev"], entry["ino"]) not in here and path not in files and missing <= MISSING_LISTINGS:
+                files[path] = entry | {"missing": missing}
         self._planned = files
         return files
 
@@ -151,9 +180,9 @@ class GrowingLinesReader(DataSourceStreamReader):
         parts = []
         for path, new in sorted(end.get("files", {}).items()):
             old, hi = before.get((new["dev"], new["ino"])), new["pos"]
-            if old == new:
+            if old == new or "missing" in new:
                 continue
-            with open(path, "rb") as handle:
+            with _open_file(path, new["ino"], self.root) as handle:
                 lo = old["pos"] if self._continues(old, handle, new["size"]) else 0
             if hi <= lo:
                 continue
@@ -161,7 +190,7 @@ class GrowingLinesReader(DataSourceStreamReader):
             pos = lo
             while pos < hi:
                 stop = min(hi, pos + self.chunk)
-                parts.append(ByteRange(path, agent_id, source_file, pos, stop, pos == lo))
+                parts.append(ByteRange(path, agent_id, source_file, pos, stop, pos == lo, new["ino"]))
                 pos = stop
         return self._pack(parts)
 
@@ -182,11 +211,10 @@ class GrowingLinesReader(DataSourceStreamReader):
         for byte_range in partition.ranges:
             yield from self._read_range(byte_range)
 
-    @staticmethod
-    def _read_range(partition: ByteRange):
+    def _read_range(self, partition: ByteRange):
         # A line belongs to the chunk it starts in: skip a partial first line
         # unless the chunk starts a range, and finish the last line past the end.
-        with open(partition.path, "rb") as handle:
+        with _open_file(partition.path, partition.inode, self.root) as handle:
             pos = partition.start
             handle.seek(pos)
             if not partition.first:

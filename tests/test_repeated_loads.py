@@ -85,3 +85,37 @@ def test_followed_files_are_renamed_hidden_and_regrown(scratch):
     assert [line for _, line in poll()] == [head.strip(), "new", "and more"] and poll() == []
     with pytest.raises(ValueError):
         posix_path("hdfs://nn/x")
+
+
+def test_lines_are_read_from_the_file_they_were_planned_for(scratch):
+    folder = os.path.join(scratch, "agent_id=a", "var")
+    os.makedirs(folder)
+    log, old = os.path.join(folder, "a.log"), os.path.join(folder, "a.log.1")
+    reader = GrowingLinesReader({"path": scratch, "start": "earliest"})
+
+    def lines(parts):
+        return sorted((r[1], r[2]) for part in parts for r in reader.read(part))
+
+    def write(path, text):
+        with open(path, "a") as f:
+            f.write(text)
+
+    write(log, "one\ntwo\n")
+    start, end = reader.initialOffset(), reader.latestOffset()
+    planned = reader.partitions(start, end)
+    os.rename(log, old)
+    write(log, "three\nfour\n")
+    # Renamed after planning, and planned again for a replay.
+    for parts in (planned, reader.partitions(start, end)):
+        assert lines(parts) == [("/var/a.log", "one"), ("/var/a.log", "two")]
+    after = reader.latestOffset()
+    assert lines(reader.partitions(end, after)) == [("/var/a.log", "four"), ("/var/a.log", "three")]
+    # Out of sight for one listing.
+    away = os.path.join(scratch, "away")
+    os.rename(old, away)
+    gone = reader.latestOffset()
+    os.rename(away, old)
+    back = reader.latestOffset()
+    assert lines(reader.partitions(after, gone)) == lines(reader.partitions(gone, back)) == []
+    write(old, "five\n")
+    assert lines(reader.partitions(back, reader.latestOffset())) == [("/var/a.log.1", "five")]
