@@ -80,16 +80,16 @@ def deduplicated(docs: DataFrame, **options) -> DataFrame:
     """
     bitmaps = keep_bitmaps(docs.select("doc_id", "text"), **options).select(
         F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("keep").alias("_keep"))
-    rows = (docs.join(bitmaps, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-                      & (F.xxhash64("text") == F.col("_text_hash")), "left")
+    own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    rows = (docs.select(F.struct(*own).alias("row"), "doc_id", "text")
+            .join(bitmaps, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+                  & (F.xxhash64("text") == F.col("_text_hash")), "left")
             .withColumns({"_lines": text_lines(), "_dropped": dropped_positions(F.col("_keep"))}))
     stays = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("_lines").cast("long") - 1), "_dropped")
     left = F.array_join(F.transform(stays, lambda i: F.get("_lines", i.cast("int"))), "\n")
-    return rows.withColumns({
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
-        "text": F.when(F.col("_keep").isNull(), F.col("text")).otherwise(left),
-    }).select(*(c for c in docs.columns if c not in ("n_lines", "n_dropped")), "n_lines", "n_dropped")
+    text = F.when(F.col("_keep").isNull(), F.col("text")).otherwise(left)
+    return rows.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in own), F.size("_lines").cast("long").alias("n_lines"),
+                       F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:

@@ -380,15 +380,16 @@ def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """
     if docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
         extra = near_duplicates(docs, **options).filter("doc_id <> component_id").select(F.col("doc_id").alias("_doc_id"))
-        return docs.join(extra, F.col("doc_id") == F.col("_doc_id"), "left_anti")
+        return (docs.select(F.struct(*docs.columns).alias("row"), "doc_id").join(extra, F.col("doc_id") == F.col("_doc_id"), "left_anti")
+                .select("row.*"))
     # Written once, the rows keep their numbers.
-    rows = stage_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = stage_table(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", F.monotonically_increasing_id().alias("_row")), "numbered")
     groups = stage_table(near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **options)
                          .withColumnRenamed("doc_id", "_member"), "groups")
     first = (groups.join(rows.select("_row", "doc_id"), F.col("_member") == F.col("_row")).groupBy("component_id")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_first")))
     extra = groups.join(first, F.col("_member") == F.col("_first"), "left_anti").select("_member")
-    return rows.join(extra, F.col("_row") == F.col("_member"), "left_anti").select(*docs.columns)
+    return rows.join(extra, F.col("_row") == F.col("_member"), "left_anti").select("row.*")
 
 
 def shingle_counts(docs: DataFrame) -> DataFrame:

@@ -141,10 +141,10 @@ def clean_documents(docs: DataFrame, **options) -> DataFrame:
         F.col("boilerplate").alias("_boilerplate")).dropDuplicates(["_doc_id", "_text_hash"])
     clean = F.array_join(F.filter(F.split("text", "\n", -1), lambda x: ~F.coalesce(
         F.array_contains("_boilerplate", line_hash(x)), F.lit(False))), "\n")
-    return (docs.join(verdict, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-                      & (F.xxhash64("source", "text") == F.col("_text_hash")))
-            .withColumn("text", F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(clean))
-            .select(*docs.columns))
+    text = F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(clean)
+    return (docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text")
+            .join(verdict, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("source", "text") == F.col("_text_hash")))
+            .select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns)))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

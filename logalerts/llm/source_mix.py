@@ -4,10 +4,11 @@ Every document of a source should be taken ``target / size of the source``
 times on average.  The whole part of that ratio is taken for certain; the rest
 is a probability, settled by pivotal rounding: two documents trade probability,
 weighed by their words, until one of them is certainly in or out.  A trade
-leaves the expected number of words unchanged, so the words taken from a source
-miss its target by less than one document.  Documents are settled in blocks;
+leaves the expected number of words unchanged.  Documents are settled in blocks;
 the one undecided document of each block goes on to the next level, where
-blocks of those are settled, until one per source is left.
+blocks of those are settled, until one per source is left.  That one is rounded,
+and the words that the source then has too many or too few are made up for by
+putting smaller documents in or out.
 """
 
 from __future__ import annotations
@@ -72,6 +73,21 @@ def settle(size: np.ndarray, p: np.ndarray, draws: np.ndarray) -> np.ndarray:
     return np.array(p)
 
 
+def balance(size: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """``after``, whole numbers, with documents put in or out so that the words come as near as before to the expected ones.
+
+    From the largest to the smallest, a document changes sides if that brings the
+    sum nearer.  Those that were certain before stay as they are.
+    """
+    after, open_ = after.copy(), (before > 0) & (before < 1)
+    surplus = float((size * (after - before)).sum())
+    for i in np.flatnonzero(open_)[np.argsort(-size[open_], kind="stable")]:
+        change = size[i] * (1 - 2 * after[i])
+        if abs(surplus + change) < abs(surplus):
+            surplus, after[i] = surplus + change, 1 - after[i]
+    return after
+
+
 def _settle_block(level: int, last: bool):
     def run(table: pa.Table) -> pa.Table:
         size = table["size"].to_numpy().astype(float)
@@ -80,7 +96,7 @@ def _settle_block(level: int, last: bool):
         p = np.empty(len(size))
         p[order] = settle(size[order], table["_p"].to_numpy()[order], rng.random(len(size)))
         if last:
-            p = np.floor(p + 0.5)
+            p = balance(size, table["_p"].to_numpy(), np.floor(p + 0.5))
         return table.set_column(table.schema.get_field_index("_p"), "_p", pa.array(p))
     return run
 
@@ -130,10 +146,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     counts = mix_sources(docs, **options).filter("copies > 0").select(
         F.col("doc_id").alias("_id"), F.col("nth").alias("_nth"), F.col("copies").alias("_copies"))
     same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text", "source"))
-    return (docs.withColumn("_nth_own", F.row_number().over(same_id))
+    return (docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.row_number().over(same_id).alias("_nth_own"))
             .join(counts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_nth_own") == F.col("_nth")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select("row.*"))
 
 
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

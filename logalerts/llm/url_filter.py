@@ -59,6 +59,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 def word_hits(strict: Sequence[str], soft: Sequence[str], in_host: Sequence[str] = (), parts: Sequence[str] = ()):
     """A function for ``mapInArrow`` that adds the numbers of different strict and soft words in ``_url``.
 
+    A word and its plural are the same word.
     Words of ``in_host`` are strict in the host and soft elsewhere; ``parts`` are
     strict in the host, also within longer words.
     """
@@ -66,6 +67,7 @@ def word_hits(strict: Sequence[str], soft: Sequence[str], in_host: Sequence[str]
     for kind, terms in (("soft", soft), ("host", in_host), ("strict", strict), ("part", parts)):
         for term in terms:
             kinds.setdefault(term.lower(), set()).add(kind)
+    base = url_words.base_words(kinds)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = ahocorasick.Automaton()
@@ -87,11 +89,11 @@ def word_hits(strict: Sequence[str], soft: Sequence[str], in_host: Sequence[str]
                         joined = str.isalpha if named else str.isalnum
                         if not (joined(text[start - 1:start]) or joined(text[end + 1:end + 2])):
                             if "strict" in kind or named and "host" in kind:
-                                hits[1].add(term)
+                                hits[1].add(base[term])
                             elif "soft" in kind or "host" in kind:
-                                hits[0].add(term)
+                                hits[0].add(base[term])
                         if named and "part" in kind:
-                            hits[1].add(term)
+                            hits[1].add(base[term])
                 counts[0].append(len(hits[0]))
                 counts[1].append(len(hits[1]))
             yield pa.RecordBatch.from_arrays(

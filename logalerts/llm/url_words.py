@@ -5,6 +5,10 @@ Nouns stand in the singular; ``forms`` adds their plurals.
 
 from __future__ import annotations
 
+from __future__ import annotations
+
+from collections.abc import Iterable
+
 #: One of these rejects an address.
 STRICT = {
     "adult": """
@@ -48,6 +52,15 @@ PARTS = ("bigtits", "camgirl", "camsex", "freeporn", "freesex", "gayporn", "hent
 HARMLESS_NEXT = ("care", "ed", "education", "health", "learner", "learners", "learning", "literacy", "nursing", "social-care")
 
 
+def base_words(terms: Iterable[str]) -> dict[str, str]:
+    """Each term with the word that it is a plural of, if that is a term too, or itself."""
+    base = {}
+    for term in sorted(terms, key=lambda t: (len(t), t)):
+        for form in (term, *forms(term)):
+            base.setdefault(form, base.get(term, term))
+    return base
+
+
 def forms(*texts: str) -> tuple[str, ...]:
     """The different words of the texts, and their plurals."""
     found = set()

@@ -154,6 +154,33 @@ def test_source_mix(docs, rows):
     assert source_mix.mixed_documents(docs, block_rows=5).count() == sum(taken.values())
 
 
+def test_taken_words_come_near_the_targets(spark):
+    rng = random.Random(8)
+    sizes = {"a": [3000, *(rng.randrange(1, 40) for _ in range(300))], "b": [900, 850, *range(1, 60)], None: [rng.randrange(1, 300) for _ in range(200)]}
+    made = [(source, "w " * n) for source, own in sizes.items() for n in own]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(made)], "doc_id long, source string, text string")
+    for options in ({}, {"total_ratio": 0.3}, {"block_rows": 50}):
+        taken, target = Counter(), {}
+        for r in source_mix.mix_sources(docs, **options).collect():
+            taken[r.source] += r.copies * r.size
+            target[r.source] = r.target
+        # Half of the smallest undecided documents, of which blocks leave few and large ones.
+        assert all(abs(taken[s] - target[s]) <= (150 if options.get("block_rows") else 2) for s in sizes), (options, taken, target)
+
+
+def test_other_columns_stay_as_they_are(spark):
+    rng = random.Random(9)
+    names = ["_keep", "_boilerplate", "_copies", "_doc_id", "_lines", "_bucket", "_text_hash", "_id", "row", "_row", "count"]
+    notice = words(rng, 10)
+    made = [(i, f"{notice}\n{words(rng, 80)}", "s", *(f"{n}{i}" for n in names)) for i in range(20)]
+    docs = spark.createDataFrame(made, ["doc_id", "text", "source", *names])
+    for job in (quality_rules.clean_documents, line_dedup.without_repeated_lines, near_duplicates.one_of_each, source_mix.mixed_documents):
+        left = job(docs).collect()
+        assert left and all(r[n] == f"{n}{r.doc_id}" for r in left for n in names), job
+    pieces = spark.createDataFrame([(i, 0, 5, "b", "o") for i in range(9)], "doc_id long, piece int, length long, _bucket string, offset string")
+    assert [(r._bucket, r.offset) for r in packing.pack(pieces, 5).collect()] == [("b", 0)] * 9
+
+
 def test_source_targets(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 50), ("c", 40), (None, 100)], "source string, size long")
     got = {r.source: r.target for r in source_mix.source_targets(sizes).collect()}

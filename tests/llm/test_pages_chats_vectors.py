@@ -27,7 +27,8 @@ def test_url_verdicts(spark):
 def test_url_words_in_all_forms(spark):
     # Addresses made up for the test.
     bad = ["adult-x.example.net/en/1", "a.org/casinos", "a.org/escorts/1", "pornos.org", "casino24.org", "myfreepornosite.org", "a.org/sexy-nudes", "a.org/apuestas"]
-    good = ["a.org/adult", "adult-education.org", "essex.org", "specialist.org/socialist", "pornic.org", "a.org/x9casino1", "track.org/en/1"]
+    good = ["a.org/adult", "adult-education.org", "essex.org", "specialist.org/socialist", "pornic.org", "a.org/x9casino1", "track.org/en/1",
+            "music.org/tracks/track-5", "a.org/coupon/coupons"]
     made = spark.createDataFrame([(i, f"http://{url}") for i, url in enumerate(bad + good)], "page_id long, url string")
     got = {r.page_id: r.verdict for r in url_filter.judge_urls(made).collect()}
     assert got == {i: "block" if i < len(bad) else "allow" for i in range(len(got))}
