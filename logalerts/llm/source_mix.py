@@ -77,14 +77,24 @@ def balance(size: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarr
     """``after``, whole numbers, with documents put in or out so that the words come as near as before to the expected ones.
 
     From the largest to the smallest, a document changes sides if that brings the
-    sum nearer.  Those that were certain before stay as they are.
+    sum nearer; then two change places if that does.  Those that were certain
+    before stay as they are.
     """
-    after, open_ = after.copy(), (before > 0) & (before < 1)
+    after, open_ = after.copy(), np.flatnonzero((before > 0) & (before < 1))
+    open_ = open_[np.argsort(-size[open_], kind="stable")]
     surplus = float((size * (after - before)).sum())
-    for i in np.flatnonzero(open_)[np.argsort(-size[open_], kind="stable")]:
+    for i in open_:
         change = size[i] * (1 - 2 * after[i])
         if abs(surplus + change) < abs(surplus):
             surplus, after[i] = surplus + change, 1 - after[i]
+    inside, outside = open_[after[open_] == 1], open_[after[open_] == 0][::-1]
+    if len(inside) and len(outside):
+        # For each document that is in, the ones outside that are next to the size wanted instead.
+        at = np.searchsorted(size[outside], size[inside] - surplus)
+        pairs = np.stack([np.tile(inside, 2), outside[np.clip(np.concatenate([at - 1, at]), 0, len(outside) - 1)]])
+        left = np.abs(surplus - size[pairs[0]] + size[pairs[1]])
+        if left.min() < abs(surplus):
+            after[pairs[:, left.argmin()]] = 0, 1
     return after
 
 
