@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -42,7 +43,6 @@ class ByteTokenizer:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as f:
             vocabulary = json.load(f)
@@ -53,9 +53,16 @@ class ByteTokenizer:
         self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.width = np.zeros(max(ranks.values()) + 1, np.int64)
         self.width[list(ranks.values())] = list(map(len, ranks))
-        self.whole = Tokenizer.from_file(path)
+        self.path = path
         self.special = [t["content"] for t in vocabulary["added_tokens"]]
 
+    @cached_property
+    def whole(self):
+        """For texts that hold control strings; loaded when the first one comes."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def encode_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text in order, as unsigned 32-bit numbers."""
         for _, data, offsets in wordhash.text_blocks(texts):
@@ -193,7 +200,7 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
 def pack(pieces: DataFrame, capacity: int = MAX_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
-    All other columns stay.  Rows are numbered by doc_id and piece within their
+    These two replace any of the same name; all other columns stay.  Rows are numbered by doc_id and piece within their
     length, so equal input gives equal sequences.  An empty table gives none.
     """
     spark = pieces.sparkSession
@@ -203,7 +210,8 @@ def pack(pieces: DataFrame, capacity: int = MAX_TOKENS) -> DataFrame:
     places = spark.createDataFrame(plan(counts, capacity), schema)
     most = max(counts.values(), default=0)
     bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(-(-most // BUCKET_ROWS) or 1))
-    rows = pieces.withColumn("_bucket", bucket)
+    own_columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    rows = pieces.select(F.struct(*own_columns).alias("row"), "doc_id", "piece", "length", bucket.alias("_bucket"))
     before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = rows.groupBy("length", "_bucket").count().select(
         F.col("length").alias("_l"), F.col("_bucket").alias("_b"),
@@ -217,7 +225,7 @@ def pack(pieces: DataFrame, capacity: int = MAX_TOKENS) -> DataFrame:
                            & (F.col("_nth") >= F.col("_from")) & (F.col("_nth") < F.col("_from") + F.col("_pieces")))
     nth = F.col("_nth") - F.col("_from")
     return placed.select(
-        *pieces.columns, (F.col("_sequence") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
+        "row.*", (F.col("_sequence") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
         (F.col("_offset") + nth % F.col("_each") * F.col("length")).alias("offset"))
 
 
