@@ -61,9 +61,12 @@ class ServerOutputs:
     summary: str
     counters: str
     topic: str | None
+    topic_format: str = "text"
+    topic_options: dict[str, str] | None = None
 
 
 def server_outputs(root: str, publish: bool = True) -> ServerOutputs:
+    """All outputs in folders under ``root``; to publish to Kafka, replace the topic, its format and options."""
     root = root.rstrip("/")
     return ServerOutputs(f"{root}/quarantine", f"{root}/summary", f"{root}/counters",
                          f"{root}/topic" if publish else None)
@@ -79,8 +82,8 @@ def server_ingest(lines: DataFrame, out: ServerOutputs, load_id: str,
     verdict = materialize(wire.with_verdict(wire.decode_alerts(lines)), "decoded-lines")
     tables.append_by_load(wire.quarantine(verdict), out.quarantine, load_id)
     valid = verdict.where(F.col("valid"))
-    deliveries = publish_lines(valid.select("value", "arrived_at"), out.topic,
-                               on_error=on_error, batch_id=load_id)
+    deliveries = publish_lines(valid.select("value", "arrived_at"), out.topic, out.topic_format, out.topic_options,
+                               on_error, load_id)
     tables.append_by_load(summary.alert_summary(valid), out.summary, load_id)
     metric_rows = counters.ingest_counters(verdict)
     if out.topic is not None:
@@ -103,6 +106,24 @@ def _load_time(given) -> Column:
     return F.lit(given).cast("timestamp") if given is not None else F.current_timestamp()
 
 
+def consume_topic(records: DataFrame, store: str, load_id: str) -> DataFrame:
+    """Strictly decoded topic records; unreadable ones are quarantined and the consumed offsets recorded."""
+    consumed = stage_table(consume_records(records), "consumed-records")
+    tables.save(store, load_id, _consumption(consumed))
+    return consumed.select("partition", "offset", *topic.CONSUMED_COLUMNS)
+
+
+def _consumption(consumed: DataFrame) -> dict[str, DataFrame]:
+    """Per partition, the offsets consumed and what became of the records; and the unreadable records."""
+    return {
+        QUARANTINE: consumed.where(F.col("corrupt")).select(
+            "partition", "offset", F.col("raw_value").alias("value"), F.lit(INVALID_JSON).alias("reason")),
+        OFFSETS: consumed.groupBy("partition").agg(
+            F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+            F.count_if(~F.col("corrupt")).alias("loaded"), F.count_if("corrupt").alias("quarantined")),
+    }
+
+
 def load_topic(records: DataFrame, store: str, load_id: str, ingest_time=None) -> DataFrame:
     """Strictly decode topic records; append good ones to the store's alert table, quarantine unreadable ones.
 
@@ -112,12 +133,7 @@ def load_topic(records: DataFrame, store: str, load_id: str, ingest_time=None) -
     consumed = stage_table(consume_records(records), "consumed-records")
     tables.save(store, load_id, {
         tables.ALERTS: tables.sorted_alerts(topic.normalize_alerts(consumed.where(~F.col("corrupt")), _load_time(ingest_time))),
-        QUARANTINE: consumed.where(F.col("corrupt")).select(
-            "partition", "offset", F.col("raw_value").alias("value"), F.lit(INVALID_JSON).alias("reason")),
-        OFFSETS: consumed.groupBy("partition").agg(
-            F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
-            F.count_if(~F.col("corrupt")).alias("loaded"), F.count_if("corrupt").alias("quarantined")),
-    })
+        **_consumption(consumed)})
     drop_staged(consumed)
     return tables.read_alerts(records.sparkSession, store, load_id)
 

@@ -79,6 +79,11 @@ def topic_load_batch(spark: SparkSession, data_dir: str, ingest_time=None) -> Da
                                  new_run_dir(spark, "topic-load"), ingest_time=ingest_time)
 
 
+def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records strictly decoded, with a corrupt flag; corrupt ones and the offsets go to tables of their own."""
+    return jobs.consume_topic(read_table(spark, data_dir, "alert_topic"), new_run_dir(spark, "topic-consume"), tables.new_load_id())
+
+
 def load_and_rank_rules(spark: SparkSession, data_dir: str, t_from=None, t_to=None) -> DataFrame:
     """Load the alert topic into a new alert table and ask that table which rules fire most.
 

@@ -1,6 +1,6 @@
 """The alert topic: forwarding accepted lines and reading records back.
 
-A target is either Kafka (``fmt="kafka"``, options passed to the connector)
+A target is either a Kafka topic (``fmt="kafka"``, options passed to the connector)
 or a folder of text files, one line per record.  Lines are forwarded byte for
 byte, without a key and without re-encoding.
 """
@@ -36,7 +36,7 @@ def publish_lines(lines: DataFrame, target: str | None, fmt: str = "text",
     try:
         payload = lines.select("value")
         if fmt == "kafka":
-            writer = payload.write.format("kafka")
+            writer = payload.write.format("kafka").option("topic", target)
             for key, val in (options or {}).items():
                 writer = writer.option(key, val)
             writer.save()

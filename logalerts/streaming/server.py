@@ -103,7 +103,7 @@ def start_server(spark: SparkSession, landing_root: str, out: ServerOutputs, che
         try:
             tables.append_by_load(wire.quarantine(verdict), out.quarantine, load)
             valid = verdict.where(F.col("valid")).select("value", "arrived_at")
-            deliveries = publish_lines(valid, out.topic, on_error=on_error, batch_id=load)
+            deliveries = publish_lines(valid, out.topic, out.topic_format, out.topic_options, on_error, load)
             increments = counters.ingest_counters(verdict)
             if out.topic is not None:
                 increments = increments.unionByName(counters.publish_counters(deliveries))

@@ -116,6 +116,15 @@ def test_incremental_loads_and_recovery(spark, scratch):
         assert sorted((r.value, r.reason) for r in rest) == [("", "invalid_json"), ("{bad", "invalid_json")]
 
 
+def test_consumed_records_are_accounted_for(spark, scratch):
+    write_topic(spark, f"{scratch}/topic", [(0, 5, GOOD % "a"), (0, 7, "{bad"), (1, 3, GOOD % "b")])
+    rows = jobs.consume_topic(spark.read.parquet(f"{scratch}/topic"), scratch, "run").collect()
+    assert sorted((r.partition, r.offset, r.agent_id, r.corrupt) for r in rows) == [(0, 5, "a", False), (0, 7, "", True), (1, 3, "b", False)]
+    assert sorted(map(tuple, jobs.loaded_offsets(spark, scratch).collect())) == [(0, 8, 1, 1), (1, 4, 1, 0)]
+    held = tables.read_table(spark, scratch, jobs.QUARANTINE, jobs.TOPIC_QUARANTINE_DDL).collect()
+    assert [tuple(r) for r in held] == [(0, 7, "{bad", "invalid_json")]
+
+
 def test_backfill_counts_copies(spark, scratch):
     at = DAY + dt.timedelta(seconds=5, microseconds=7)
     lines = spark.createDataFrame([("a", "f", at, "sudo x")] * 3 + [("", "f", at, "sudo x"), ("b", "f", at, "sudo ../"), ("b", "f", at, "-")], LOG_LINES)
