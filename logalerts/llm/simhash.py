@@ -30,8 +30,9 @@ RADIUS = 4
 REACH = 64
 #: Fingerprints of a large cell that are compared with as many others in one task.
 BLOCK_ROWS = 4_096
-#: Fingerprints that share a cell by chance, at most; more parts are used for more fingerprints.
-BY_CHANCE = 32
+#: Parts that the fingerprints of a cell agree in, of this many more than bits may differ.  For 4 bits, a cell
+#: is half a fingerprint, which few of some billions share by chance.
+SHARED = 4
 #: Copies of each component label that hot fingerprints are dealt over.
 SLICES = 8
 
@@ -190,18 +191,11 @@ def spanning(pairs: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[label]], axis=1)[label != np.arange(len(nodes))]
 
 
-def parts_for(count: int, radius: int) -> int:
-    """Parts to cut this many fingerprints into, so that few share a cell by chance."""
-    parts = radius + 1
-    while parts < 2 * radius + 2 and count >> (64 * (parts - radius) // parts) > BY_CHANCE:
-        parts += 1
-    return parts
-
-
-def cells(prints: DataFrame, parts: int, radius: int) -> DataFrame:
+def cells(prints: DataFrame, radius: int) -> DataFrame:
     """(cell, fingerprint): every fingerprint once for each choice of parts that it may share with close ones."""
+    parts = radius + SHARED
     cuts = [64 * i // parts for i in range(parts + 1)]
-    masks = [sum((1 << cuts[p + 1]) - (1 << cuts[p]) for p in chosen) for chosen in combinations(range(parts), parts - radius)]
+    masks = [sum((1 << cuts[p + 1]) - (1 << cuts[p]) for p in chosen) for chosen in combinations(range(parts), SHARED)]
     masks = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long"))) for i, m in enumerate(masks)))
     return prints.select(F.explode(keys).alias("cell"), "fingerprint")
@@ -271,8 +265,7 @@ def close_fingerprints(prints: DataFrame, radius: int = RADIUS, reach: int = REA
 
     ``prints`` has each fingerprint once.  Equal input gives equal components.
     """
-    count = prints.count()
-    dealt = cells(prints, parts_for(count, radius), radius)
+    dealt = cells(prints, radius)
     sorted_ = dealt.repartition("cell").sortWithinPartitions("cell", "fingerprint")
     found = stage_table(sorted_.mapInArrow(_by_cell(reach, radius), "a long, b long, cell long"), "fingerprint-links")
     links = found.filter("a IS NOT NULL").select("a", "b")
