@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logalerts.llm.components import components
@@ -27,7 +27,7 @@ WORDS = 4
 SEED = 42
 RADIUS = 4
 #: How far apart in a sorted cell fingerprints are compared at first; larger cells are finished in blocks.
-REACH = 64
+REACH = 256
 #: Fingerprints of a large cell that are compared with as many others in one task.
 BLOCK_ROWS = 4_096
 #: Parts that the fingerprints of a cell agree in, of this many more than bits may differ.  For 4 bits, a cell
@@ -191,14 +191,17 @@ def spanning(pairs: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[label]], axis=1)[label != np.arange(len(nodes))]
 
 
-def cells(prints: DataFrame, radius: int) -> DataFrame:
-    """(cell, fingerprint): every fingerprint once for each choice of parts that it may share with close ones."""
+def cells(prints: DataFrame, radius: int) -> tuple[DataFrame, Column]:
+    """(choice, fingerprint): every fingerprint once for each choice of parts that it may share with close ones; and its cell.
+
+    The cell follows from the row, so it need not be shuffled.
+    """
     parts = radius + SHARED
     cuts = [64 * i // parts for i in range(parts + 1)]
     masks = [sum((1 << cuts[p + 1]) - (1 << cuts[p]) for p in chosen) for chosen in combinations(range(parts), SHARED)]
-    masks = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = F.array(*(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long"))) for i, m in enumerate(masks)))
-    return prints.select(F.explode(keys).alias("cell"), "fingerprint")
+    masks = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks))
+    chosen = prints.select(F.posexplode(masks).alias("choice", "mask"), "fingerprint").select("choice", "fingerprint")
+    return chosen, F.xxhash64("choice", F.col("fingerprint").bitwiseAND(F.get(masks, F.col("choice"))))
 
 
 def _by_cell(reach: int, radius: int):
@@ -265,15 +268,15 @@ def close_fingerprints(prints: DataFrame, radius: int = RADIUS, reach: int = REA
 
     ``prints`` has each fingerprint once.  Equal input gives equal components.
     """
-    dealt = cells(prints, radius)
-    sorted_ = dealt.repartition("cell").sortWithinPartitions("cell", "fingerprint")
+    chosen, cell = cells(prints, radius)
+    sorted_ = chosen.repartition(cell).select(cell.alias("cell"), "fingerprint").sortWithinPartitions("cell", "fingerprint")
     found = stage_table(sorted_.mapInArrow(_by_cell(reach, radius), "a long, b long, cell long"), "fingerprint-links")
     links = found.filter("a IS NOT NULL").select("a", "b")
     large = found.filter("cell IS NOT NULL").select("cell").distinct()
     if large.isEmpty():
         return components(links)
     linked = components(links).select(F.col("node").alias("fingerprint"), "component")
-    rows = (dealt.join(large, "cell", "left_semi").join(linked, "fingerprint", "left")
+    rows = (chosen.select(cell.alias("cell"), "fingerprint").join(large, "cell", "left_semi").join(linked, "fingerprint", "left")
             .select("cell", "fingerprint", F.coalesce("component", "fingerprint").alias("component")))
     more = (block_pairs(stage_table(rows, "large-cells"), block_rows).groupBy("pair")
             .applyInArrow(_by_block(radius), "a long, b long"))
