@@ -85,21 +85,35 @@ def sharing_documents(signals: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame
     return docs.join(shared, "copy").select(*docs.columns, "shared")
 
 
+def stand_ins(lines: DataFrame) -> DataFrame:
+    """(source, h, like): the lines that another line of their source stands for.
+
+    ``lines`` has (source, h, n, ends) of each line of each document.  Of the
+    lines with the same first or the same last three words, the most frequent one
+    stands for all of a similar length.  That holds whether or not many documents
+    have it, so pages that happen to repeat a line do not change what it is like.
+    """
+    each = lines.groupBy("source", "h").agg(F.count("*").alias("times"), F.min("n").alias("n"), F.min("ends").alias("ends"))
+    each = each.select("source", "h", "n", "times", F.explode(F.array_distinct("ends")).alias("end"))
+    first = each.groupBy(F.col("source").alias("_source"), F.col("end").alias("_end")).agg(
+        F.max(F.struct("times", "h", "n")).alias("first"))
+    return (each.join(first, F.col("source").eqNullSafe(F.col("_source")) & (F.col("end") == F.col("_end")))
+            .filter(8 * F.abs(F.col("n") - F.col("first.n")) <= F.col("n") + F.col("first.n"))
+            .groupBy("source", "h").agg(F.max("first")["h"].alias("like")).filter("h <> like"))
+
+
 def boilerplate(sharing: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame:
     """(source, h) of the lines that more than ``max_docs`` different documents of a source share.
 
     Copies of one document with a few words changed here and there share most
-    lines too, which makes none of them boilerplate.  So a line that is like a
-    shared one stands for that one, and documents that are then the same count once.
+    lines too, which makes none of them boilerplate.  So documents whose lines are
+    the same or alike count once; a shared line is only like itself.
     """
     docs = sharing.dropDuplicates(["copy"]).select("source", "copy", "lines", "shared")
     line = docs.select("source", "copy", F.explode("lines").alias("line"), F.array_contains("shared", F.col("line.h")).alias("is_shared"))
-    line = line.select("source", "copy", "is_shared", "line.h", "line.n", F.explode(F.array_distinct("line.ends")).alias("end"))
-    known = line.filter("is_shared").groupBy(F.col("source").alias("_source"), F.col("end").alias("_end"), F.col("n").alias("_n")).agg(F.min("h").alias("like"))
-    alike = (line.filter("NOT is_shared")
-             .join(known, F.col("source").eqNullSafe(F.col("_source")) & (F.col("end") == F.col("_end"))
-                   & (8 * F.abs(F.col("n") - F.col("_n")) <= F.col("n") + F.col("_n")))
-             .groupBy("copy", "h").agg(F.min_by("like", F.struct(F.abs(F.col("n") - F.col("_n")), "like")).alias("like"))
+    line = line.select("source", "copy", "is_shared", "line.*")
+    like = stand_ins(line).select(F.col("source").alias("_source"), F.col("h").alias("_h"), "like")
+    alike = (line.filter("NOT is_shared").join(like, F.col("source").eqNullSafe(F.col("_source")) & (F.col("h") == F.col("_h")))
              .groupBy("copy").agg(F.collect_set("h").alias("changed"), F.collect_set("like").alias("like")))
     none = F.array().cast("array<bigint>")
     lines = F.array_union(F.array_except("lines.h", F.coalesce("changed", none)), F.coalesce("like", none))

@@ -107,6 +107,17 @@ def test_boilerplate_is_counted_by_different_documents(spark):
     assert all(notice not in r.text for r in left) and all(r.text == made[r.doc_id][0] for r in left if r.source == "edits")
 
 
+def test_unrelated_pages_do_not_change_a_verdict(spark):
+    rng = random.Random(8)
+    menu = [words(rng, 15) for _ in range(4)]
+    ticket = "Your ticket has the number {} and will be answered soon"
+    tickets = [(i, "\n".join([*menu, ticket.format(i)]), "s") for i in range(200)]
+    others = [(i, f"{words(rng, 60)}\n{ticket.format(7)}", "s") for i in range(200, 212)]
+    kept = [{r.doc_id for r in quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+             .filter("kept AND doc_id < 200").collect()} for rows in (tickets, tickets + others)]
+    assert kept[0] == kept[1] == set(range(200))
+
+
 def test_near_duplicates(docs, rows):
     def shingles(text):
         own = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
