@@ -85,18 +85,18 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k highest inner products, ties to the smaller id.
 
     Both inputs have ``vec_id`` and ``vector``, an array of whole numbers as
-    doubles; all vectors that take part have the most common length.  A
+    doubles; shorter ones than the longest are filled up with zeros.  A
     candidate with the query's id is left out.  Rows without an id or whose
-    vector is null, empty or holds a null, NaN or infinite component take no
-    part.  With fewer than k candidates, all are returned.  An id that repeats
-    among the candidates is returned once for each row.
+    vector is null or holds a null, NaN or infinite component take no part.
+    With fewer than k candidates, all are returned.  An id that repeats among
+    the candidates is returned once for each row.  Empty tables give no rows.
     """
     finite = ~F.exists("_vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = [t.select(F.col("vec_id").cast("long").alias("_id"), F.col("vector").alias("_vector"))
-              .filter(F.col("_id").isNotNull() & (F.size("_vector") > 0) & finite) for t in (queries, candidates)]
-    length = usable[1].agg(F.mode(F.size("_vector"))).first()[0]
-    same = F.size("_vector") == F.lit(length)
-    asked, found = (stage_table(t.filter(same), "vectors") for t in usable)
+              .filter(F.col("_id").isNotNull() & F.col("_vector").isNotNull() & finite) for t in (queries, candidates)]
+    length = max(1, usable[0].unionAll(usable[1]).agg(F.max(F.size("_vector"))).first()[0] or 0)
+    filled = F.concat("_vector", F.array_repeat(F.lit(0.0), F.lit(length) - F.size("_vector")))
+    asked, found = (stage_table(t.withColumn("_vector", filled), "vectors") for t in usable)
     asked = asked.dropDuplicates(["_id"])
     norm = F.max(F.sqrt(F.aggregate("_vector", F.lit(0.0), lambda a, x: a + x * x)))
     (n_asked, asked_norm), (n_found, found_norm) = (t.agg(F.count("*"), norm).first() for t in (asked, found))

@@ -68,8 +68,11 @@ def test_top_k_with_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.integers(-9, 9, 4).astype(float).tolist()) for i in range(300)]
     vectors += [(300 + i, [5.0, 5.0, 5.0, 5.0]) for i in range(40)]
-    odd = [(900, None), (901, []), (902, [1.0, None, 1.0, 1.0]), (903, [1.0, float("nan"), 1.0, 1.0]), (904, [1.0]), (None, [1.0] * 4)]
-    frame = spark.createDataFrame(vectors + odd, "vec_id long, vector array<double>")
+    vectors += [(400, [9.0, -9.0, 0.0, 0.0]), (401, [0.0] * 4)]
+    odd = [(900, None), (902, [1.0, None, 1.0, 1.0]), (903, [1.0, float("nan"), 1.0, 1.0]), (None, [1.0] * 4)]
+    # Shorter vectors count as if they ended in zeros.
+    short = {400: [9.0, -9.0], 401: []}
+    frame = spark.createDataFrame([(i, short.get(i, v)) for i, v in vectors] + odd, "vec_id long, vector array<double>")
     got = {}
     for r in sorted(top_k.top_k(frame.filter("vec_id % 50 = 0"), frame, 7).collect()):
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
