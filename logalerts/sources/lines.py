@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logalerts.session import list_in_few_tasks
+
 STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 LINE_SEP = "\n"
 
@@ -36,6 +38,7 @@ def read_line_files(spark: SparkSession, path: str, partition_ddl: str, stream:
     text is never inferred as a number.  Adds ``file_time`` from the file
     metadata.
     """
+    list_in_few_tasks(spark)
     schema = f"value string, {partition_ddl}"
     if stream:
         reader = spark.readStream.schema(schema).option("lineSep", LINE_SEP)

@@ -50,3 +50,21 @@ def test_outbox_without_stamps(spark, scratch):
     got = landing.read_landing(spark, scratch, stamped=False).collect()
     assert sorted(r["value"] for r in got) == ['{"agent_id":"web-1"}', '{"unterminated":1}']
     assert all(r["arrived_at"] is not None and r["peer"] == "web-1" for r in got)
+
+
+def test_many_peer_folders_are_listed_in_few_tasks(spark, scratch):
+    peers = 40
+    for k in range(peers):
+        os.makedirs(os.path.join(scratch, f"peer=p{k}"))
+        with open(os.path.join(scratch, f"peer=p{k}", "part-0.txt"), "w") as handle:
+            handle.write("2026-03-01T12:00:00.000000Z\tx\n")
+    context = spark.sparkContext
+    context.setJobGroup("list-folders", "list folders")
+    try:
+        frame = landing.read_landing(spark, scratch)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("list-folders") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= context.defaultParallelism
+    assert frame.count() == peers
