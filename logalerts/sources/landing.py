@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from logalerts.sources.lines import read_line_files, stamp, stamp_time, stamped_text
 from logalerts.sources.tables import range_partitions
 
+# Input bytes for which each peer gets one more file per write.
+BYTES_PER_FILE = 256 * 1024 * 1024
+
+
 def write_landing(lines: DataFrame, root: str, stamped: bool = True, mode: str = "append") -> None:
     """Land (peer, [arrived_at,] value) rows as LF-terminated records per peer folder.
 
@@ -21,7 +25,7 @@ def write_landing(lines: DataFrame, root: str, stamped: bool = True, mode: str =
     follows the size of the input, so a busy peer is written by as many tasks as it needs.
     """
     record = stamp(F.col("arrived_at"), F.col("value")) if stamped else F.col("value")
-    salt = F.pmod(F.xxhash64(record), F.lit(range_partitions(lines)))
+    salt = F.pmod(F.xxhash64(record), F.lit(range_partitions(lines, BYTES_PER_FILE)))
     (lines.select("peer", record.alias("value"))
      .repartition("peer", salt)
      .write.mode(mode).partitionBy("peer").option("lineSep", "\n").text(root))

@@ -27,8 +27,8 @@ from logalerts.schemas import ALERT_TABLE, ALERT_TABLE_COLUMNS
 from logalerts.session import ensure_utc
 
 SORT_KEYS = ["ts", "agent_id", "rule_name"]
-# Aim for output files of about this many input bytes per range partition.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Input bytes per range partition.  A task sorts its partition in memory, where compressed rows take about ten times the room.
+TARGET_PARTITION_BYTES = 32 * 1024 * 1024
 ALERTS = "alerts"
 # The only table of stores that hold one.
 ROWS = "rows"
@@ -269,7 +269,7 @@ def sorted_alerts(rows: DataFrame) -> DataFrame:
     """Alert-table rows as they are written: by event date, sorted within files.
 
     Rows are range-partitioned on (event_date, ts, agent_id, rule_name), about
-    256 MB of input per partition, so each file covers a narrow time slice and
+    32 MB of input per partition, so each file covers a narrow time slice and
     a busy day or agent is split across tasks; within files they are sorted by
     (ts, agent_id, rule_name) with NULL ts first.  Identical rows are all kept.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from logalerts.sources import archive, landing
+from logalerts.sources import archive, landing, tables
 from logalerts.schemas import WIRE_LINES
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0, 123456)
@@ -68,3 +68,9 @@ def test_many_peer_folders_are_listed_in_few_tasks(spark, scratch):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("list-folders") for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(s.numTasks for s in stages) <= context.defaultParallelism
     assert frame.count() == peers
+
+
+def test_a_task_sorts_a_small_part_of_a_large_input(spark):
+    rows = spark.range(2 ** 25)  # 256 MB by the optimizer's estimate
+    assert tables.range_partitions(rows) == 8
+    assert tables.range_partitions(spark.range(10)) == 1
