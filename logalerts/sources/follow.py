@@ -33,7 +33,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 SCHEMA = "agent_id string, source_file string, line string, byte_offset bigint"
 HEAD_BYTES = 64
-DEFAULT_CHUNK = 64 * 1024 * 1024
+DEFAULT_CHUNK = 16 * 1024 * 1024
 _SCAN_BLOCK = 64 * 1024
 # Listings that a file may be missing from before it is forgotten.
 MISSING_LISTINGS = 600
