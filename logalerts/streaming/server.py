@@ -111,9 +111,9 @@ def start_server(spark: SparkSession, landing_root: str, out: ServerOutputs, che
         finally:
             verdict.unpersist()
 
-    lines = start(landed_lines(spark, landing_root).writeStream.foreachBatch(process),
-                  f"{root}/lines", trigger, LINE_TRIGGER)
-    snapshots = start_summary(landed_lines(spark, landing_root), out.summary, f"{root}/summary",
+    landed = landed_lines(spark, landing_root)
+    lines = start(landed.writeStream.foreachBatch(process), f"{root}/lines", trigger, LINE_TRIGGER)
+    snapshots = start_summary(landed, out.summary, f"{root}/summary",
                               summary_trigger or trigger, state_partitions)
     return ServerStreams(lines, snapshots)
 

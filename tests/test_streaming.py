@@ -58,6 +58,18 @@ def test_server_stream_equals_batch(spark, scratch):
     assert forwarded.count() == 4
 
 
+def test_landed_folder_is_listed_once_to_start_both_streams(spark, scratch, monkeypatch):
+    land, read, reads = os.path.join(scratch, "landing"), server.landed_lines, []
+    landing.write_landing(spark.createDataFrame(BATCHES[0], WIRE_LINES), land)
+    monkeypatch.setattr(server, "landed_lines", lambda *args: reads.append(args) or read(*args))
+    streams = server.start_server(spark, land, jobs.server_outputs(os.path.join(scratch, "out")),
+                                  os.path.join(scratch, "chk"), ONCE, ONCE)
+    streams.lines.awaitTermination()
+    streams.summary.awaitTermination()
+    assert len(reads) == 1
+    assert spark.conf.get("spark.sql.sources.ignoreDataLocality") == "true"
+
+
 def test_summary_of_nothing_is_a_zero_total(spark):
     empty = spark.createDataFrame([], "agent_id string, rule string, severity int")
     assert [tuple(r) for r in summary.alert_summary(empty).collect()] == [("total", "", 0)]
