@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ SIMILAR_PCT = 75
 MIN_BUCKETED = 64
 #: Text that one group of bucket values comes from.
 GROUP_BYTES = 12 << 20
-#: Documents whose bucket values are held at once.
+#: Documents whose bucket values are held at once; 16 bits number them.
 PART_ROWS = 2_500
 #: Lowest values of a document by which its likeliest partner is guessed.
 GUESS_VALUES = 32
@@ -43,6 +44,8 @@ BLOCK_DOCS = 4_000
 MET_BITS = 26
 
 _U = np.uint64
+#: A document of a part, and how many values it shares with any similar one at least.
+_MEMBER = np.dtype([("doc_id", np.int64), ("shared", np.int64)])
 _STEP = np.array([pow(0xBF58476D1CE4E5B9, k, 2**64) for k in range(WORDS)], np.uint64)
 
 
@@ -128,7 +131,7 @@ def _by_group(groups: int, values: np.ndarray, *columns: np.ndarray) -> pa.Recor
     at, n = _runs(group)
     return pa.RecordBatch.from_arrays([pa.array(group[at]), *(
         pa.array([x[a:b].tobytes() for a, b in zip(at, at + n)], pa.binary()) for x in (c[order] for c in (values, *columns)))],
-        names=["group", "values", "docs", "more"])
+        names=["group", "values", "docs", "more"][:2 + len(columns)])
 
 
 def _parts(batches: Iterable[pa.RecordBatch], rows: int = PART_ROWS) -> Iterator[pa.RecordBatch]:
@@ -146,12 +149,19 @@ def _unpacked(table: pa.Table, kind) -> list[np.ndarray]:
 
 
 def _text_values(groups: int, similar_pct: int):
+    """Values by group and part: a part's documents go by their number in it, and its first row says which they are."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(_parts(batches)):
             found = [bucket_values(s, similar_pct) for s in shingle_sets(batch.column("text"))]
-            n = [len(v) for v, _ in found]
-            yield _by_group(groups, np.concatenate([v for v, _ in found]), np.repeat(batch.column("doc_id").to_numpy(), n),
-                            np.repeat(np.array([s for _, s in found], np.int32), n))
+            members = np.zeros(len(found), _MEMBER)
+            members["doc_id"], members["shared"] = batch.column("doc_id").to_numpy(), [s for _, s in found]
+            packed = _by_group(groups, np.concatenate([v for v, _ in found]),
+                               np.repeat(np.arange(len(found), dtype=np.uint16), [len(v) for v, _ in found]))
+            rows = packed.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [*packed.columns, pa.array([task << 32 | number] * rows, pa.int64()), pa.array([members.tobytes(), *[b""] * (rows - 1)][:rows], pa.binary())],
+                names=["group", "values", "docs", "part", "members"])
     return run
 
 
@@ -173,10 +183,24 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _meeting_counts(table: pa.Table) -> pa.Table:
-    """(doc_id, shared, n): how many of a document's values others have too."""
-    _, docs, shared = _unpacked(table, np.int32)
-    docs, at, n = np.unique(docs, return_index=True, return_counts=True)
-    return pa.table({"doc_id": docs, "shared": shared[at], "n": n})
+    """(part, docs, n, members): for each part, how many of a document's values in this group others have too."""
+    values, docs = (np.frombuffer(b"".join(x.as_buffer() for x in table[c]), t) for c, t in (("values", np.uint32), ("docs", np.uint16)))
+    row = np.repeat(np.arange(table.num_rows), [len(x.as_buffer()) // 4 for x in table["values"]])
+    order = np.argsort(values)
+    _, n = _runs(values[order])
+    met, n = np.unique((row << 16 | docs)[order[np.repeat(n > 1, n)]], return_counts=True)
+    ends = np.searchsorted(met, np.arange(table.num_rows + 1) << 16).tolist()
+    docs, n = ([x[a:b].tobytes() for a, b in zip(ends, ends[1:])] for x in (met.astype(np.uint16), n.astype(np.uint32)))
+    return pa.table({"part": table["part"], "docs": pa.array(docs, pa.binary()), "n": pa.array(n, pa.binary()), "members": table["members"]})
+
+
+def _often_met(table: pa.Table) -> pa.Table:
+    """The documents of a part that have as many values in common with others as with a similar one."""
+    members = np.frombuffer(b"".join(x.as_buffer() for x in table["members"]), _MEMBER)
+    total = np.zeros(len(members), np.int64)
+    for docs, n in zip(table["docs"], table["n"]):
+        total[np.frombuffer(docs.as_buffer(), np.uint16)] += np.frombuffer(n.as_buffer(), np.uint32)
+    return pa.table({"doc_id": members["doc_id"][total >= members["shared"]]})
 
 
 def _first_met(table: pa.Table) -> pa.Table:
@@ -278,6 +302,13 @@ def met_sets(docs: DataFrame, met: DataFrame, buckets: int) -> DataFrame:
     return docs.sparkSession.table(name)
 
 
+def equal_sets(sets: DataFrame) -> DataFrame:
+    """(a, b): b is the smallest document with the same set as a.  Documents of several texts have no part in it."""
+    known = sets.groupBy("doc_id").agg(F.count("*").alias("texts"), F.max(F.when(F.col("size") > 0, F.md5("shingles"))).alias("same")).filter("texts = 1 AND same IS NOT NULL")
+    first = known.groupBy("same").agg(F.min("doc_id").alias("b"))
+    return known.join(first, "same").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similar_pct: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar: sorted out by their wide sketches, then compared in full."""
     def by_sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -344,24 +375,28 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT, block_docs:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
     groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
+    met = (docs.mapInArrow(_text_values(groups, similar_pct), "group long, values binary, docs binary, part long, members binary")
+           .groupBy("group").applyInArrow(_meeting_counts, "part long, docs binary, n binary, members binary")
+           .groupBy("part").applyInArrow(_often_met, "doc_id long"))
     packed = "group long, values binary, docs binary, more binary"
-    met = (docs.mapInArrow(_text_values(groups, similar_pct), packed)
-           .groupBy("group").applyInArrow(_meeting_counts, "doc_id long, shared int, n long")
-           .groupBy("doc_id").agg(F.sum("n").alias("n"), F.min("shared").alias("shared")).filter("n >= shared"))
     sets = met_sets(docs, met, groups)
+    # Of equal sets only the first is compared with others.
+    copies = stage_table(equal_sets(sets), "copies")
+    firsts = sets.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
     # Most documents are similar to the first one that they meet, if to any: try that which they meet most.
-    nearest = (sets.withColumn("component", F.col("doc_id")).mapInArrow(_set_values(groups, similar_pct, GUESS_VALUES), packed)
+    nearest = (firsts.withColumn("component", F.col("doc_id")).mapInArrow(_set_values(groups, similar_pct, GUESS_VALUES), packed)
                .groupBy("group").applyInArrow(_first_met, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
                .groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
-    links = stage_table(similar_pairs(nearest, sets, similar_pct), "links")
+    links = stage_table(copies.unionByName(similar_pairs(nearest, sets, similar_pct)), "links")
     # Whoever meets across components is compared, so no link is lost.
-    labelled = (sets.join(_followed(_followed(links)), F.col("doc_id") == F.col("a"), "left")
+    labelled = (firsts.join(_followed(_followed(links)), F.col("doc_id") == F.col("a"), "left")
                 .select("doc_id", F.coalesce("b", "doc_id").alias("component"), "shingles"))
     rest = (labelled.mapInArrow(_set_values(groups, similar_pct), packed)
             .groupBy("group").applyInArrow(_across(block_docs), "value long, doc_id long, component long, blocks long")
             .join(sets.select(F.col("doc_id").alias("_doc_id"), "size", "sketch"), F.col("doc_id") == F.col("_doc_id"))
             .drop("_doc_id"))
-    found = (in_block_pairs(rest, similar_pct).withColumn("group", F.pmod("value", F.lit(groups * 4)))
+    # A pair is found once in each of these groups, so they are larger than those above.
+    found = (in_block_pairs(rest, similar_pct).withColumn("group", F.pmod("value", F.lit(groups // 2 + 1)))
              .groupBy("group", "pair").applyInArrow(_open_pairs(similar_pct), "a long, b long").distinct())
     return components(links.unionByName(similar_pairs(found, sets, similar_pct))).select(
         F.col("node").alias("doc_id"), F.col("component").alias("component_id"))

@@ -136,6 +136,28 @@ def test_near_duplicates(docs, rows):
     assert near_duplicates.one_of_each(docs.dropDuplicates(["doc_id"])).filter("doc_id is not null").count() == len(set(group.values()))
 
 
+def test_meetings_are_counted_by_part_and_not_by_document(spark):
+    rng = random.Random(9)
+    texts = [words(rng, 200) for _ in range(100)]
+    made = [(i, text) for i, text in enumerate(texts * 2 + [words(rng, 200) for _ in range(50)])]
+    docs = spark.createDataFrame(made, "doc_id long, text string").coalesce(1)
+    counts = (docs.mapInArrow(near_duplicates._text_values(40, 75), "group long, values binary, docs binary, part long, members binary")
+              .groupBy("group").applyInArrow(near_duplicates._meeting_counts, "part long, docs binary, n binary, members binary"))
+    assert counts.count() == 40
+    often = counts.groupBy("part").applyInArrow(near_duplicates._often_met, "doc_id long").collect()
+    assert sorted(r.doc_id for r in often) == list(range(200))
+
+
+def test_equal_sets_are_compared_once(spark, monkeypatch):
+    rng, compared, similar_pairs = random.Random(10), [], near_duplicates.similar_pairs
+    text = words(rng, 100).split()
+    texts = [" ".join(text)] * 30 + [" ".join(text[1:])] * 30
+    monkeypatch.setattr(near_duplicates, "similar_pairs", lambda pairs, *args: compared.append(pairs.count()) or similar_pairs(pairs, *args))
+    groups = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {tuple(r) for r in groups} == {(i, 0) for i in range(60)}
+    assert sum(compared) == 1
+
+
 def test_documents_of_a_frequent_value_are_compared_in_bounded_blocks(spark):
     size = {i: 50 + i for i in range(400)}
     met = spark.createDataFrame([(1, i, n, 20) for i, n in size.items()], "value long, doc_id long, size long, blocks long")
